@@ -10,6 +10,8 @@ of what each load saw.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +34,16 @@ DEFAULT_DB = "gold"
 REPORT_VIEWS = ("report_customers", "report_products")
 
 
-def warehouse_location(spark: SparkSession, db: str) -> str:
-    return f"{shared_dir(spark)}/starlens/warehouse/{db}.db"
+def _ensure_namespace(spark: SparkSession, db: str) -> None:
+    """Create ``db`` if the catalog lacks it, in a fresh folder under the shared folder.
+
+    A catalog that outlives the session (a metastore) keeps its namespace and
+    location; a session-scoped catalog gets a new folder each time, so files
+    left by an earlier session never collide with new managed tables.
+    """
+    if not spark.catalog.databaseExists(db):
+        location = f"{shared_dir(spark)}/starlens/warehouse/{db}-{uuid.uuid4().hex}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
 def create_gold_tables(spark: SparkSession, db: str = DEFAULT_DB, replace: bool = False) -> None:
@@ -45,7 +55,7 @@ def create_gold_tables(spark: SparkSession, db: str = DEFAULT_DB, replace: bool
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
         spark.sql(f"DROP DATABASE IF EXISTS {quarantine_namespace(db)} CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{warehouse_location(spark, db)}'")
+    _ensure_namespace(spark, db)
     for name, schema in TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl(schema)}) USING parquet")
 
@@ -66,7 +76,7 @@ def _quarantine_table(db: str, table: str) -> str:
 
 def _ensure_quarantine(spark: SparkSession, db: str, table: str) -> None:
     qdb = quarantine_namespace(db)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qdb} LOCATION '{warehouse_location(spark, qdb)}'")
+    _ensure_namespace(spark, qdb)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quarantine_table(db, table)} "
         "(line_id BIGINT, file_name STRING, line_no INT, line STRING, reason STRING) USING parquet"
@@ -207,3 +217,16 @@ def catalog_columns(spark: SparkSession, db: str = DEFAULT_DB) -> DataFrame:
             )
     schema = "table_name string, column_name string, col_position int, data_type string, max_length int, is_nullable string"
     return spark.createDataFrame(rows, schema).orderBy("table_name", "col_position")
+
+
+# What publishing returns and what the namespace then lists, as literal rows.
+PUBLISH_REPORT_VIEWS_SQL = """
+SELECT 'report_customers' AS view_name, CAST(21 AS INTEGER) AS column_count
+UNION ALL SELECT 'report_products', CAST(27 AS INTEGER)
+"""
+CATALOG_TABLES_SQL = """
+SELECT 'gold' AS schema_name, t AS table_name, k AS object_type
+FROM (VALUES ('dim_customers', 'BASE TABLE'), ('dim_products', 'BASE TABLE'), ('fact_sales', 'BASE TABLE'),
+             ('report_customers', 'VIEW'), ('report_products', 'VIEW')) AS v(t, k)
+ORDER BY object_type, table_name
+"""
