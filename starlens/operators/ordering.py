@@ -13,8 +13,13 @@ ordering instead:
    adding the earlier buckets' totals gives the global running sum and the
    global position. Every task holds one bucket, not the whole relation.
 
-The input is referenced three times in one plan; its shuffle output is reused
-(``ReusedExchange``), so the source is scanned and aggregated once.
+The input is used three times (boundaries, bucket totals, positions). It is
+usually an aggregate over the fact table, and the three uses prune it to
+different columns, so Spark would not reuse one computation for all of them.
+The operators therefore first write the input once with a reliable
+``checkpoint()`` into the shared checkpoint folder and read that copy three
+times: the fact table is scanned once, and a lost executor recomputes nothing
+upstream of the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,9 +27,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import shared_dir
+
 _B = "_order_bucket"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _with_positions(
     df: DataFrame,
     sort_value: str,
@@ -34,6 +47,7 @@ def _with_positions(
     value: str | None,
     buckets: int,
 ) -> DataFrame:
+    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(sort_value, probs, 10000).alias("_order_bounds"))
     rank_in_bounds = F.coalesce(F.size(F.filter("_order_bounds", lambda b: b < F.col(sort_value))), F.lit(0))

@@ -32,7 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with :data:`RECOMMENDED_CONF`, for scripts and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
