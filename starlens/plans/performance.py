@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import full_name, month_start, pct2, ratio2
 from starlens.operators import with_customers, with_grand_total, with_products
+from starlens.operators.ordering import materialize
 from starlens.plans import sqltext as q
 
 _WIDE = "decimal(38,0)"
@@ -35,6 +36,9 @@ def product_vs_category_average(sales: DataFrame, products: DataFrame) -> DataFr
         .groupBy(*keys)
         .agg(F.sum("quantity").alias("total_units_sold"), F.sum("sales_amount").alias("total_revenue"))
     )
+    # Product groups are used twice (category means, then each product), so
+    # they are stored once and the facts are scanned once.
+    grouped = materialize(grouped)
     means = grouped.groupBy(F.col("category").alias("_cat")).agg(
         F.sum("total_revenue").alias("_s"), F.count("total_revenue").alias("_k")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import pct2
-from starlens.operators import global_running_sum, with_customers, with_grand_total, with_products
+from starlens.operators import add_share_of_total, global_running_sum, with_customers, with_grand_total, with_products
 from starlens.plans import sqltext as q
 
 
@@ -118,10 +118,8 @@ def demographic_revenue_share(sales: DataFrame, customers: DataFrame) -> DataFra
         .groupBy("gender", "marital_status")
         .agg(F.countDistinct("dim_customer_key").alias("total_customers"), F.sum("sales_amount").alias("total_revenue"))
     )
-    shared = with_grand_total(per, {"_t": F.sum("total_revenue")}).withColumn(
-        "revenue_share_pct", pct2("total_revenue", "_t")
-    )
-    return shared.drop("_t").orderBy(
+    shared = add_share_of_total(per, "total_revenue", "revenue_share_pct")
+    return shared.orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("gender").asc_nulls_first(), F.col("marital_status").asc_nulls_first()
     )
 
@@ -145,7 +143,7 @@ def product_pareto(sales: DataFrame, products: DataFrame, cutoff: float = 80, bu
     per = with_products(sales, products, columns=keys).groupBy(*keys).agg(F.sum("sales_amount").alias("r"))
     ties = [F.col(k).asc_nulls_first() for k in keys]
     running = global_running_sum(per, "r", "r", "_upto", tie_breakers=ties, buckets=buckets)
-    total = with_grand_total(running, {"_t": F.sum("r")})
+    total = with_grand_total(running, {"_t": F.sum("r")}, materialize_input=False)
     share = pct2("_upto", "_t")
     top, tail = PARETO_LABELS
     return total.select(
