@@ -46,3 +46,18 @@ def with_customers(sales: DataFrame, customers: DataFrame, how: str = "left", co
 def with_products(sales: DataFrame, products: DataFrame, how: str = "left", columns: list[str] | None = None) -> DataFrame:
     """Order lines joined to products; the product's key is ``dim_product_key``."""
     return join_dimension(sales, products, "product_key", how, dim_columns=columns)
+
+
+def pre_aggregate(facts: DataFrame, key: str, grain: list[str], partials: dict[str, "F.Column"]) -> DataFrame:
+    """Partial aggregates of ``facts`` per ``key`` (and ``grain``) before a dimension join.
+
+    Joining these instead of the order lines gives the same result for
+    measures that merge across rows (sums, counts, minima, maxima, distinct
+    counts of ``key`` or of a ``grain`` column): a repeated dimension key still
+    repeats the key's figures, and unmatched keys still fall into one NULL
+    group. A key holding a large share of all lines becomes one row per map
+    task before the shuffle and one row in the join, so it cannot overload a
+    join partition, and the output is already partitioned by ``key`` for a
+    shuffle join with a large dimension.
+    """
+    return facts.groupBy(key, *grain).agg(*[expr.alias(name) for name, expr in partials.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import calendar_age, int_avg, int_div, resolve_as_of
 from starlens.functions.bands import age_group
-from starlens.operators import add_share_of_total, with_customers, with_products
+from starlens.operators import add_share_of_total, pre_aggregate, with_customers, with_products
 from starlens.plans import sqltext as q
 
 
@@ -21,16 +21,23 @@ def _sorted(df: DataFrame, keys: list[str], first: Column) -> DataFrame:
     return df.orderBy(first, *[F.col(k).asc_nulls_first() for k in keys])
 
 
+def _per_customer_order(sales: DataFrame) -> DataFrame:
+    """Units and revenue per (customer key, order): the grain the customer breakdowns need."""
+    return pre_aggregate(
+        sales, "customer_key", ["order_number"], {"units": F.sum("quantity"), "revenue": F.sum("sales_amount")}
+    )
+
+
 def revenue_by_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders, units, revenue, share and revenue per customer by country."""
     g = (
-        with_customers(sales, customers, columns=["country"])
+        with_customers(_per_customer_order(sales), customers, columns=["country"])
         .groupBy("country")
         .agg(
             F.countDistinct("customer_key").alias("customers"),
             F.countDistinct("order_number").alias("orders"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum("sales_amount").alias("total_revenue"),
+            F.sum("units").alias("units_sold"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
     out = add_share_of_total(g, "total_revenue", "revenue_pct").withColumn(
@@ -53,13 +60,13 @@ ORDER BY total_revenue DESC NULLS LAST
 
 def _revenue_by_customer_attribute(sales: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:
     g = (
-        with_customers(sales, customers, columns=[attribute])
+        with_customers(_per_customer_order(sales), customers, columns=[attribute])
         .groupBy(attribute)
         .agg(
             F.countDistinct("customer_key").alias("customers"),
             F.countDistinct("order_number").alias("orders"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum("sales_amount").alias("total_revenue"),
+            F.sum("units").alias("units_sold"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
     return _sorted(add_share_of_total(g, "total_revenue", "revenue_pct"), [attribute], F.col("total_revenue").desc_nulls_last())
@@ -188,10 +195,16 @@ WHERE f.order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, total_revenue DESC NULL
 
 def annual_revenue_by_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per year and country: distinct customers and revenue of dated lines."""
+    yearly = pre_aggregate(
+        sales.where(F.col("order_date").isNotNull()).withColumn("order_year", F.year("order_date")),
+        "customer_key",
+        ["order_year"],
+        {"revenue": F.sum("sales_amount")},
+    )
     g = (
-        with_customers(sales.where(F.col("order_date").isNotNull()), customers, columns=["country"])
-        .groupBy(F.year("order_date").alias("order_year"), "country")
-        .agg(F.countDistinct("customer_key").alias("customers"), F.sum("sales_amount").alias("total_revenue"))
+        with_customers(yearly, customers, columns=["country"])
+        .groupBy("order_year", "country")
+        .agg(F.countDistinct("customer_key").alias("customers"), F.sum("revenue").alias("total_revenue"))
     )
     return g.orderBy("order_year", F.col("total_revenue").desc_nulls_last(), F.col("country").asc_nulls_first())
 
@@ -215,13 +228,16 @@ def revenue_by_age_gender(sales: DataFrame, customers: DataFrame, as_of=None) ->
     banded = customers.select(
         "customer_key", "gender", age_group(age, AGE_BAND_YOUNGEST, AGE_BAND_UNKNOWN).alias("age_group")
     )
+    per_key = pre_aggregate(
+        sales, "customer_key", [], {"revenue": F.sum("sales_amount"), "priced_lines": F.count("sales_amount")}
+    )
     g = (
-        sales.join(banded, "customer_key", "inner")
+        per_key.join(banded, "customer_key", "inner")
         .groupBy("age_group", "gender")
         .agg(
             F.countDistinct("customer_key").alias("customers"),
-            F.sum("sales_amount").alias("total_revenue"),
-            int_avg("sales_amount").alias("avg_order_line_revenue"),
+            F.sum("revenue").alias("total_revenue"),
+            int_div(F.sum("revenue"), F.sum("priced_lines")).alias("avg_order_line_revenue"),
         )
     )
     return _sorted(g, ["age_group", "gender"], F.col("total_revenue").desc_nulls_last())

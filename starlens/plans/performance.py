@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import full_name, month_start, pct2, ratio2
-from starlens.operators import with_customers, with_grand_total, with_products
+from starlens.operators import pre_aggregate, with_customers, with_grand_total, with_products
 from starlens.operators.ordering import materialize
 from starlens.plans import sqltext as q
 
@@ -169,10 +169,11 @@ CUSTOMER_VALUE_OTHER = "Low Value"
 def customer_vs_average(sales: DataFrame, customers: DataFrame, multiples=None) -> DataFrame:
     """Each customer's lifetime revenue against the mean over all customers, labelled by multiple."""
     keys = ["customer_number", "first_name", "last_name", "country"]
+    per_order = pre_aggregate(sales, "customer_key", ["order_number"], {"revenue": F.sum("sales_amount")})
     grouped = (
-        with_customers(sales, customers, columns=keys)
+        with_customers(per_order, customers, columns=keys)
         .groupBy(*keys)
-        .agg(F.countDistinct("order_number").alias("total_orders"), F.sum("sales_amount").alias("lifetime_revenue"))
+        .agg(F.countDistinct("order_number").alias("total_orders"), F.sum("revenue").alias("lifetime_revenue"))
     )
     measured = with_grand_total(grouped, {"_s": F.sum("lifetime_revenue"), "_k": F.count("lifetime_revenue")})
     scaled = F.col("lifetime_revenue").cast(_WIDE) * F.col("_k").cast(_WIDE)

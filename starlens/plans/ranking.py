@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import day_diff, full_name, int_avg, int_div, pct2
-from starlens.operators import with_customers, with_grand_total, with_products
+from starlens.operators import pre_aggregate, with_customers, with_grand_total, with_products
 from starlens.plans import sqltext as q
 
 PRODUCT_KEYS = ["product_number", "product_name", "category", "subcategory"]
@@ -63,17 +63,27 @@ TOP_PRODUCTS_SQL = f"{_PRODUCT_MEASURES_SQL} ORDER BY total_revenue DESC NULLS L
 BOTTOM_PRODUCTS_SQL = f"{_PRODUCT_MEASURES_SQL} ORDER BY total_revenue ASC NULLS FIRST, {_TIES} LIMIT 10"
 
 
+def _per_customer_order(sales: DataFrame) -> DataFrame:
+    """Revenue and first and last order date per (customer key, order), joined instead of lines."""
+    return pre_aggregate(
+        sales,
+        "customer_key",
+        ["order_number"],
+        {"revenue": F.sum("sales_amount"), "first_date": F.min("order_date"), "last_date": F.max("order_date")},
+    )
+
+
 def top_customers(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The n customers with the highest lifetime revenue, with order history."""
     keys = ["customer_number", "first_name", "last_name", "country"]
     grouped = (
-        with_customers(sales, customers, columns=keys)
+        with_customers(_per_customer_order(sales), customers, columns=keys)
         .groupBy(*keys)
         .agg(
-            F.sum("sales_amount").alias("lifetime_revenue"),
+            F.sum("revenue").alias("lifetime_revenue"),
             F.countDistinct("order_number").alias("total_orders"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
+            F.min("first_date").alias("first_order"),
+            F.max("last_date").alias("last_order"),
         )
     )
     order = [F.col("lifetime_revenue").desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
@@ -113,9 +123,9 @@ def most_active_customers(sales: DataFrame, customers: DataFrame, n: int = 10) -
     """The n customers (by number and name) with the most orders."""
     keys = ["customer_number", "first_name", "last_name"]
     grouped = (
-        with_customers(sales, customers, columns=keys)
+        with_customers(_per_customer_order(sales), customers, columns=keys)
         .groupBy(*keys)
-        .agg(F.countDistinct("order_number").alias("total_orders"), F.sum("sales_amount").alias("lifetime_revenue"))
+        .agg(F.countDistinct("order_number").alias("total_orders"), F.sum("revenue").alias("lifetime_revenue"))
     )
     order = [F.col("total_orders").desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]]
     return grouped.orderBy(*order).limit(n).select(
@@ -170,10 +180,11 @@ WHERE revenue_rank <= 5 ORDER BY category NULLS FIRST, revenue_rank
 def top_customers_per_country(sales: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
     """Customer names holding the n highest dense revenue ranks of their country."""
     keys = ["country", "first_name", "last_name"]
+    per_key = pre_aggregate(sales, "customer_key", [], {"revenue": F.sum("sales_amount")})
     grouped = (
-        with_customers(sales, customers, columns=keys)
+        with_customers(per_key, customers, columns=keys)
         .groupBy(*keys)
-        .agg(F.sum("sales_amount").alias("lifetime_revenue"))
+        .agg(F.sum("revenue").alias("lifetime_revenue"))
     )
     w = Window.partitionBy("country").orderBy(F.col("lifetime_revenue").desc_nulls_last())
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import int_avg, month_diff, ratio2
 from starlens.functions.bands import band, threshold_band
-from starlens.operators import with_customers, with_products
+from starlens.operators import pre_aggregate, with_customers, with_products
 from starlens.plans import sqltext as q
 
 # Product cost segments: (label, lowest cost, highest cost), inclusive; the
@@ -69,12 +69,18 @@ def spending_segment(lifespan, revenue, months: int = 12, spend: int = 5000):
 
 def customer_spending_segments(sales: DataFrame, customers: DataFrame, months: int = 12, spend: int = 5000) -> DataFrame:
     """Customers and their revenue per VIP / Regular / New segment, over all lines."""
+    per_key = pre_aggregate(
+        sales,
+        "customer_key",
+        [],
+        {"revenue": F.sum("sales_amount"), "first_date": F.min("order_date"), "last_date": F.max("order_date")},
+    )
     per_customer = (
-        with_customers(sales, customers, columns=["first_name", "last_name"])
+        with_customers(per_key, customers, columns=["first_name", "last_name"])
         .groupBy(*CUSTOMER_GROUP_KEYS)
         .agg(
-            F.sum("sales_amount").alias("spending"),
-            month_diff(F.min("order_date"), F.max("order_date")).alias("lifespan"),
+            F.sum("revenue").alias("spending"),
+            month_diff(F.min("first_date"), F.max("last_date")).alias("lifespan"),
         )
     )
     segmented = per_customer.select(
@@ -146,10 +152,11 @@ FREQUENCY_OTHER = "One-Time / Low Activity"
 
 def customer_frequency_segments(sales: DataFrame, customers: DataFrame, frequent: int = 20, occasional: int = 10) -> DataFrame:
     """Customers and their exact mean revenue per purchase-frequency segment."""
+    per_order = pre_aggregate(sales, "customer_key", ["order_number"], {"order_revenue": F.sum("sales_amount")})
     per_customer = (
-        with_customers(sales, customers, columns=["first_name", "last_name"])
+        with_customers(per_order, customers, columns=["first_name", "last_name"])
         .groupBy(*CUSTOMER_GROUP_KEYS)
-        .agg(F.countDistinct("order_number").alias("orders"), F.sum("sales_amount").alias("revenue"))
+        .agg(F.countDistinct("order_number").alias("orders"), F.sum("order_revenue").alias("revenue"))
     )
     bands = [(FREQUENCY_BANDS[0][0], frequent), (FREQUENCY_BANDS[1][0], occasional)]
     segmented = per_customer.select(

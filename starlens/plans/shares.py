@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions import pct2
-from starlens.operators import add_share_of_total, global_running_sum, with_customers, with_grand_total, with_products
+from starlens.operators import add_share_of_total, global_running_sum, pre_aggregate, with_customers, with_grand_total, with_products
 from starlens.plans import sqltext as q
 
 
@@ -49,13 +49,14 @@ ORDER BY r DESC NULLS LAST, category ASC NULLS FIRST
 
 def country_revenue_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each country's customers, orders, revenue share and running share."""
+    per_order = pre_aggregate(sales, "customer_key", ["order_number"], {"revenue": F.sum("sales_amount")})
     per = (
-        with_customers(sales, customers, columns=["country"])
+        with_customers(per_order, customers, columns=["country"])
         .groupBy("country")
         .agg(
             F.countDistinct("customer_key").alias("total_customers"),
             F.countDistinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("r"),
+            F.sum("revenue").alias("r"),
         )
     )
     shared = _running_share(per, ["country"])
@@ -113,10 +114,11 @@ ORDER BY category NULLS FIRST, r DESC NULLS LAST, subcategory NULLS FIRST
 
 def demographic_revenue_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Matched customers, revenue and share per (gender, marital status)."""
+    per_key = pre_aggregate(sales, "customer_key", [], {"revenue": F.sum("sales_amount")})
     per = (
-        with_customers(sales, customers, columns=["gender", "marital_status"])
+        with_customers(per_key, customers, columns=["gender", "marital_status"])
         .groupBy("gender", "marital_status")
-        .agg(F.countDistinct("dim_customer_key").alias("total_customers"), F.sum("sales_amount").alias("total_revenue"))
+        .agg(F.countDistinct("dim_customer_key").alias("total_customers"), F.sum("revenue").alias("total_revenue"))
     )
     shared = add_share_of_total(per, "total_revenue", "revenue_share_pct")
     return shared.orderBy(
