@@ -46,8 +46,10 @@ def _with_positions(
     tie_breakers: list[Column],
     value: str | None,
     buckets: int,
+    materialize_input: bool = True,
 ) -> DataFrame:
-    df = materialize(df)
+    if materialize_input:
+        df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(sort_value, probs, 10000).alias("_order_bounds"))
     rank_in_bounds = F.coalesce(F.size(F.filter("_order_bounds", lambda b: b < F.col(sort_value))), F.lit(0))
@@ -98,13 +100,15 @@ def global_running_sum(
     descending: bool = True,
     nulls_last: bool = True,
     buckets: int = 64,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the sum of non-NULL ``value`` over this row and all rows before it.
 
     Rows are ordered by ``sort_value`` (descending and NULL last by default),
-    then by ``tie_breakers``.
+    then by ``tie_breakers``. ``materialize_input=False`` skips the checkpoint
+    for an input that is already cheap to recompute.
     """
-    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], value, buckets)
+    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], value, buckets, materialize_input)
     return ranked.withColumn(out, F.col("_running")).select(*df.columns, out)
 
 
@@ -116,9 +120,10 @@ def global_position(
     descending: bool = True,
     nulls_last: bool = True,
     buckets: int = 64,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of the row in the given order."""
-    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], None, buckets)
+    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], None, buckets, materialize_input)
     return ranked.withColumn(out, F.col("_position")).select(*df.columns, out)
 
 
@@ -131,13 +136,14 @@ def tiles(
     descending: bool = True,
     nulls_last: bool = True,
     buckets: int = 64,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the tile 1..n of each row, as SQL ``NTILE(n)`` assigns it.
 
     Of N rows the first ``N mod n`` tiles hold ``N div n + 1`` rows and the
     others ``N div n``.
     """
-    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], None, buckets)
+    ranked = _with_positions(df, sort_value, descending, nulls_last, tie_breakers or [], None, buckets, materialize_input)
     pos = F.col("_position")
     total = F.col("_rows_total")
     small = F.call_function("div", total, F.lit(n))

@@ -209,7 +209,9 @@ def report_products(
     revenue, orders, lifespan = F.col("total_revenue"), F.col("total_orders"), F.col("product_lifespan_months")
     ties = [F.col(k).asc_nulls_first() for k in PRODUCT_TILE_TIES]
     tiled = tiles(summary, 3, "total_revenue", "_revenue_tile", tie_breakers=ties, buckets=buckets)
-    tiled = tiles(tiled, 3, "total_profit", "_profit_tile", tie_breakers=ties, buckets=buckets)
+    # The first tiling reads the stored summary; recomputing it for the second
+    # is cheap, so the second does not store its input again.
+    tiled = tiles(tiled, 3, "total_profit", "_profit_tile", tie_breakers=ties, buckets=buckets, materialize_input=False)
     return tiled.crossJoin(F.broadcast(reach_base)).select(
         "product_key",
         *PRODUCT_REPORT_KEYS,
