@@ -46,6 +46,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm import text as tx
 from starlens.llm.components import components
-from starlens.llm.tables import found
+from starlens.operators.joins import stored_small
 from starlens.operators.ordering import materialize
 
 SHINGLE_WORDS = 5
@@ -177,7 +177,7 @@ def repeated_passages(
 
 def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the spans of :func:`repeated_passages` cut from their texts."""
-    spans = found(passages.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("_spans")))
+    spans = stored_small(passages.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("_spans")))
     body = F.encode(F.col(text), "UTF-8")
     stops = F.concat(F.array(F.lit(0).cast("long")), F.col("_spans.stop"))
     starts = F.concat(F.col("_spans.start"), F.array(F.octet_length(F.col(text)).cast("long")))

@@ -27,7 +27,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.tables import found
+from starlens.operators.joins import stored_small
 from starlens.operators.ordering import materialize
 
 RANGE_BYTES = 32 << 20
@@ -61,7 +61,7 @@ def write_archives(
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
     rows = rows.select("*", base32_sha1(F.col("payload")).alias("digest"))
     copies = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first_id"), F.count("id").alias("copies"))
-    rows = rows.join(found(copies.where("copies > 1").select("digest", "first_id")), "digest", "left")
+    rows = rows.join(stored_small(copies.where("copies > 1").select("digest", "first_id")), "digest", "left")
     revisit = F.coalesce((F.col("id") != F.col("first_id")) & (F.octet_length("payload") >= least_bytes), F.lit(False))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))
     target = F.replace(F.regexp_replace("url", r"[\x00-\x1f\x7f]", ""), F.lit(" "), F.lit("%20"))
