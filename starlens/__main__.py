@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
+    parser.add_argument("--as-of", default=None, help="reference date of a report, YYYY-MM-DD (default: today)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -39,8 +40,11 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("QUERY, FOLDER and OUTPUT are required")
     if args.query not in job_names():
         parser.error(f"unknown query {args.query!r}; use --list")
+    job = getattr(jobs, args.query)
+    if args.as_of and "as_of" not in inspect.signature(job).parameters:
+        parser.error(f"{args.query} has no reference date")
     spark = build_session(args.master or "local[*]")
-    result = getattr(jobs, args.query)(spark, args.folder)
+    result = job(spark, args.folder, **({"as_of": args.as_of} if args.as_of else {}))
     result.write.mode("overwrite").parquet(args.output)
 
 

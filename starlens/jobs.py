@@ -2,7 +2,7 @@
 
 A job reads the tables it needs from ``folder`` (``<folder>/<table>.parquet``),
 runs one analysis or load and returns its result as a DataFrame. Reports use
-today's date as their reference date. Jobs that write (loads, views, the
+today's date as their reference date unless ``as_of`` (YYYY-MM-DD) is given. Jobs that write (loads, views, the
 feed) keep their data under the shared folder named by
 ``spark.checkpoint.dir``.
 """
@@ -73,33 +73,39 @@ def sales_feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return sales_feed.ingested_rows(spark, _run_feed(spark, folder))
 
 
+def sales_feed_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the streaming feed rejects, with their file position and the reason."""
+    return sales_feed.feed_rejects(spark, _run_feed(spark, folder))
+
+
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, lines and orders kept up to date by the streaming feed."""
     return sales_feed.monthly_revenue(spark, _run_feed(spark, folder))
 
 
-def _staged_warehouse(spark: SparkSession, folder: str) -> None:
+def publish_report_views(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Publish the two report views; warehouse tables without rows are filled from ``folder`` first."""
     star = read_star(spark, folder)
-    warehouse.stage_typed_tables(spark, star.sales, star.customers, star.products)
+    warehouse.fill_empty_tables(spark, star.sales, star.customers, star.products)
+    return warehouse.publish_report_views(spark, as_of=as_of)
 
 
-def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the typed tables into the warehouse and publish the two report views."""
-    _staged_warehouse(spark, folder)
-    return warehouse.publish_report_views(spark)
+def _published(spark: SparkSession) -> None:
+    """The warehouse's tables and views exist; no rows are read or written."""
+    warehouse.create_gold_tables(spark)
+    if not all(spark.catalog.tableExists(f"{warehouse.DEFAULT_DB}.{v}") for v in warehouse.REPORT_VIEWS):
+        warehouse.publish_report_views(spark)
 
 
 def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Tables and views of the warehouse namespace after loading and publishing."""
-    _staged_warehouse(spark, folder)
-    warehouse.publish_report_views(spark)
+    """Tables and views of the warehouse namespace."""
+    _published(spark)
     return warehouse.catalog_tables(spark)
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of every table and view of the warehouse namespace."""
-    _staged_warehouse(spark, folder)
-    warehouse.publish_report_views(spark)
+    _published(spark)
     return warehouse.catalog_columns(spark)
 
 
@@ -115,12 +121,17 @@ def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
-def report_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_customers(_f(spark, folder), _c(spark, folder))
+def report_customers(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return reports.report_customers(_f(spark, folder), _c(spark, folder), as_of)
+
+
+def report_customers_at(spark: SparkSession, folder: str, as_of: str = "2022-12-31") -> DataFrame:
+    """The customer report as it stood at the end of ``as_of``."""
+    return reports.report_customers_at(_f(spark, folder), _c(spark, folder), as_of)
 
 
-def report_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_products(_f(spark, folder), _p(spark, folder), _c(spark, folder))
+def report_products(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return reports.report_products(_f(spark, folder), _p(spark, folder), _c(spark, folder), as_of)
 
 
 # Profiling -------------------------------------------------------------------

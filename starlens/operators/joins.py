@@ -18,6 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.operators.ordering import materialize
+
+SMALL_TABLE_ROWS = 500_000
+
+
+def stored_small(rows: DataFrame, most: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``rows`` stored once, and marked for a broadcast join if there are at most ``most`` of them.
+
+    The planner can't know how far an aggregate shrinks its input, so it would
+    shuffle the large side of such a join. Beyond ``most`` rows it still may.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
 
 def join_dimension(
     facts: DataFrame,
@@ -57,7 +71,7 @@ def pre_aggregate(facts: DataFrame, key: str, grain: list[str], partials: dict[s
     repeats the key's figures, and unmatched keys still fall into one NULL
     group. A key holding a large share of all lines becomes one row per map
     task before the shuffle and one row in the join, so it cannot overload a
-    join partition, and the output is already partitioned by ``key`` for a
-    shuffle join with a large dimension.
+    join partition. Without a ``grain`` the output is also partitioned by
+    ``key``, as a shuffle join with a large dimension needs it.
     """
     return facts.groupBy(key, *grain).agg(*[expr.alias(name) for name, expr in partials.items()])

@@ -8,6 +8,8 @@ labels compare the unrounded quantities (``value * k`` against ``S``).
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,8 +182,9 @@ def customer_vs_average(sales: DataFrame, customers: DataFrame, multiples=None)
     total = F.col("_s").cast(_WIDE)
     label = None
     for name, multiple in multiples or CUSTOMER_VALUE_MULTIPLES:
-        # value >= multiple * S / k, compared exactly as 2 * value * k >= 2 * multiple * S
-        cond = scaled * 2 >= total * F.lit(int(round(multiple * 2))).cast(_WIDE)
+        # value >= (n / d) * S / k, compared exactly as d * value * k >= n * S
+        n, d = Fraction(str(multiple)).as_integer_ratio()
+        cond = scaled * F.lit(d).cast(_WIDE) >= total * F.lit(n).cast(_WIDE)
         label = F.when(cond, name) if label is None else label.when(cond, name)
     label = label.otherwise(CUSTOMER_VALUE_OTHER)
     return measured.select(

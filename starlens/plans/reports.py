@@ -95,6 +95,16 @@ def report_customers(sales: DataFrame, customers: DataFrame, as_of=None) -> Data
     )
 
 
+def report_customers_at(sales: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
+    """The customer report over the lines dated up to ``as_of``, which each row repeats.
+
+    Snapshots of several dates can be stacked: later sales never change an earlier one.
+    """
+    day = F.lit(as_of).cast("date")
+    report = report_customers(sales.where(F.col("order_date") <= day), customers, as_of)
+    return report.select(day.alias("as_of"), "*")
+
+
 def _age_group_sql(age: str) -> str:
     parts = [f"WHEN {age} IS NULL THEN '{REPORT_AGE_UNKNOWN}'", f"WHEN {age} < {AGE_YOUNGEST_BELOW} THEN '{REPORT_AGE_YOUNGEST}'"]
     parts += [f"WHEN {age} < {below} THEN '{label}'" for label, below in AGE_DECADES]
@@ -126,6 +136,13 @@ FROM (SELECT c.customer_key, c.customer_number, {concat_name} AS customer_name,
 """
 
 
+def _customers_at_sql(as_of: str) -> str:
+    """The customer report's statement with a fixed date, over the lines up to it."""
+    facts = f"(SELECT * FROM fact_sales WHERE order_date <= DATE '{as_of}')"
+    dated = REPORT_CUSTOMERS_SQL.replace("CURRENT_DATE", f"DATE '{as_of}'").replace("FROM fact_sales f", f"FROM {facts} f")
+    return f"SELECT DATE '{as_of}' AS as_of, * FROM ({dated})"
+
+
 REPORT_CUSTOMERS_SQL = _customer_report_sql(
     "fact_sales",
     "dim_customers",
@@ -138,6 +155,9 @@ REPORT_CUSTOMERS_SQL = _customer_report_sql(
 )
 
 
+REPORT_CUSTOMERS_AT_SQL = _customers_at_sql("2022-12-31")
+
+
 def _spark_month_diff(a: str, b: str) -> str:
     return f"CAST((year({b}) - year({a})) * 12 + month({b}) - month({a}) AS INT)"
 

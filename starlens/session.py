@@ -42,11 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``.
 
     Unset only on a single machine; then a fresh temporary folder is made and
-    set as the context's checkpoint directory, so later calls agree.
+    set as the context's checkpoint directory, so later calls agree. On a
+    cluster, where tasks don't share such a folder, a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     folder = tempfile.mkdtemp(prefix="starlens-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -11,6 +11,7 @@ of what each load saw.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -166,21 +167,24 @@ def warehouse_full_load(
     return out
 
 
-def stage_typed_tables(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, db: str = DEFAULT_DB) -> None:
-    """Create the tables if needed and fully refresh them from typed DataFrames."""
+def fill_empty_tables(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, db: str = DEFAULT_DB) -> None:
+    """Create the tables if needed and fill those without rows; loaded data is never touched."""
     create_gold_tables(spark, db)
     for name, df in (("dim_customers", customers), ("dim_products", products), ("fact_sales", sales)):
-        full_refresh(conform(df, TABLES[name]), f"{db}.{name}")
+        if spark.table(f"{db}.{name}").isEmpty():
+            full_refresh(conform(df, TABLES[name]), f"{db}.{name}")
 
 
-def publish_report_views(spark: SparkSession, db: str = DEFAULT_DB, buckets: int = 64) -> DataFrame:
+def publish_report_views(spark: SparkSession, db: str = DEFAULT_DB, buckets: int = 64, as_of: str | None = None) -> DataFrame:
     """Create or replace the views ``report_customers`` and ``report_products`` in ``db``.
 
-    The views are SQL over the warehouse tables, evaluated when read. Returns
-    each view's name and column count.
+    The views are SQL over the warehouse tables, evaluated when read. Their
+    reference date is the day of reading, or ``as_of`` (YYYY-MM-DD) if given.
+    Returns each view's name and column count.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.report_customers AS {report_customers_view_sql(db)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.report_products AS {report_products_view_sql(db, buckets)}")
+    today = f"DATE'{date.fromisoformat(as_of)}'" if as_of else "current_date()"
+    for view, sql in (("report_customers", report_customers_view_sql(db)), ("report_products", report_products_view_sql(db, buckets))):
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql.replace('current_date()', today)}")
     rows = [Row(view_name=v, column_count=len(spark.table(f"{db}.{v}").columns)) for v in REPORT_VIEWS]
     return spark.createDataFrame(rows, "view_name string, column_count int")
 

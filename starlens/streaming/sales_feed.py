@@ -27,10 +27,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starlens.functions import month_start
-from starlens.schema import SALES
+from starlens.schema import EXPORT_LINES, SALES
 from starlens.sources.exports import SALES_EXPORT, data_lines, export_sql, parse_lines, rejected_lines
 
 FACT_COLUMNS = [f.name for f in SALES.fields]
@@ -66,11 +65,15 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path``; empty when nothing was written yet."""
-    try:
-        return spark.read.schema(_with_batch(schema)).parquet(path)
-    except AnalysisException:
+    """All batch folders under ``path``; empty when the path does not exist yet.
+
+    Any other trouble with earlier state stops the feed, since taking it for
+    empty would ingest files again.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], _with_batch(schema))
+    return spark.read.schema(_with_batch(schema)).parquet(path)
 
 
 class SalesFeedSink:
@@ -156,11 +159,10 @@ def start_sales_feed(
 ):
     """Start the feed over the landed line files at ``source`` (folder or glob).
 
-    Progress is checkpointed under ``base_dir``; starting again with the same
+    The folder may still be empty. Progress is checkpointed under ``base_dir``; starting again with the same
     ``base_dir`` resumes where the last run stopped.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(EXPORT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sink = SalesFeedSink(base_dir)
@@ -203,6 +205,10 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SALES_FEED_STREAM_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, line, reject_reason AS reason
+FROM ({export_sql('sales_csv_lines', SALES_EXPORT, arrival='min')}) WHERE reject_reason IS NOT NULL"""
+
 _FIRST_ARRIVAL_ROWS_SQL = f"""
 SELECT file_name, line_no, {', '.join(FACT_COLUMNS)}
 FROM ({export_sql('sales_csv_lines', SALES_EXPORT, arrival='min')}) WHERE reject_reason IS NULL"""

@@ -14,7 +14,7 @@ DB = "gold_test"
 def staged(spark, data_root):
     star = read_star(spark, f"{data_root}/sf0.01")
     warehouse.create_gold_tables(spark, DB, replace=True)
-    warehouse.stage_typed_tables(spark, star.sales, star.customers, star.products, DB)
+    warehouse.fill_empty_tables(spark, star.sales, star.customers, star.products, DB)
     warehouse.publish_report_views(spark, DB)
     return star
 
