@@ -1,21 +1,23 @@
 """Remove every 50-byte string that an earlier document has too.
 
 Strings are compared in suffix order, but only where a match is possible. Each
-string is filed under its least 16-gram hash, so equal strings meet under one
+string is filed under the least hash of its 24-byte grams, so equal strings meet under one
 key; neighbouring strings mostly share theirs and travel as one fragment.
 
 1. A first scan finds the keys that occur in more than one document and marks
    them in a bitmap of fixed size. A full bitmap would only let more through.
 2. A second scan sends the marked fragments to their keys. Copies of a fragment
-   pass by; of each different fragment the first is sorted into a suffix array
-   with the others of its key, where equal strings are neighbours.
+   pass by. Of each different fragment the first is sorted into a suffix array
+   with those of its key that could share a string, where equal strings are neighbours.
 3. The covered bytes are merged for each document.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +25,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.suffix_array import suffix_array
-from starlens.llm.text import byte_table, blocks, mix, utf8
+from starlens.llm.text import blocks, byte_table, mix, utf8
+from starlens.operators.joins import stored_small
 
 LENGTH = 50
-_GRAM = 16
+_GRAM = 24
 _SLOTS = 28
 _VALUES = byte_table(b"")
-_FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
+_FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one key: the key, the row, and the first and last string's start."""
+def _fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one key: the key, the row, the first and last string's start; and all grams' hashes."""
+    none = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
     if len(data) < length:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return none
     grams = _VALUES[data]
     for i, factor in enumerate(_FACTORS):
         step = 1 << i
         grams = grams[:-step] * factor + grams[step:]
-    least = mix(grams)
+    grams = mix((grams[:-16] * _FACTOR + grams[8:-8]) * _FACTOR + grams[16:])
+    least = grams
     width, wanted = 1, length - _GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -50,10 +56,19 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     rows = np.repeat(np.arange(len(count)), count)
     at = np.repeat(offsets[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
     if not len(at):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return none
     key = least[at]
     first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (rows[1:] != rows[:-1])))
-    return key[first], rows[first], at[first], at[np.append(first[1:], len(at)) - 1]
+    return key[first], rows[first], at[first], at[np.append(first[1:], len(at)) - 1], grams
+
+
+def _marks(grams: np.ndarray, key: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Where the gram that gives each fragment its key begins."""
+    mark = last.copy()
+    for step in range(length - _GRAM, -1, -1):
+        at = last + step
+        mark = np.where(grams[at] == key, at, mark)
+    return mark
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
@@ -65,7 +80,7 @@ def _shared_keys(docs: DataFrame, length: int) -> np.ndarray:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            key, row, _, _ = _fragments(*utf8(batch.column("text")), length)
+            key, row, *_ = _fragments(*utf8(batch.column("text")), length)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row))], ["key", "doc_id"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -120,36 +135,50 @@ def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tupl
         yield owner[first], int(first - starts[owner[first]]), int(last - starts[owner[first]])
 
 
+def _possible(held: list[tuple[bytes, object, int, int]], length: int) -> list[tuple[bytes, object, int, int]]:
+    """The fragments of a key that could share a string of ``length`` bytes with another.
+
+    The string holds the gram that both are filed under, and at least half of
+    its other bytes lie on one side of it. Where the gram repeats, all stay.
+    """
+    side = (length - _GRAM) // 2
+    sides = []
+    for fragment, _, _, mark in held:
+        gram = fragment[mark : mark + _GRAM]
+        if fragment.find(gram) != mark or fragment.find(gram, mark + 1) >= 0:
+            return held
+        left, right = fragment[max(0, mark - side) : mark], fragment[mark + _GRAM : mark + _GRAM + side]
+        sides.append((b"<" + left if len(left) == side else None, b">" + right if len(right) == side else None))
+    seen = Counter(s for pair in sides for s in pair if s)
+    return [h for h, pair in zip(held, sides) if any(s and seen[s] > 1 for s in pair)]
+
+
 def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """From fragments sorted by key, content and document: the bytes that earlier documents have."""
     key = content = None
-    held: list[tuple[bytes, object]] = []  # the different fragments of the key, each with its first document
-    begins: list[int] = []
+    held: list[tuple[bytes, object, int, int]] = []  # the different fragments of the key, each with its first document
     out: tuple[list, list, list] = ([], [], [])
 
     def finish() -> None:
-        if len(held) > 1:
-            for i, first, last in _covered(held, length):
-                for column, value in zip(out, (held[i][1], begins[i] + first, begins[i] + last + length)):
+        if len(held) > 1 and (found := _possible(held, length)):
+            for i, first, last in _covered([h[:2] for h in found], length):
+                for column, value in zip(out, (found[i][1], found[i][2] + first, found[i][2] + last + length)):
                     column.append(value)
         held.clear()
-        begins.clear()
 
     for batch in batches:
-        for k, doc, begin, fragment in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "begin", "fragment"))):
+        for k, doc, begin, mark, fragment in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "begin", "mark", "fragment"))):
             if k != key:
                 finish()
                 key, content = k, None
             if fragment != content:
                 content = fragment
-                held.append((fragment, doc))
-                begins.append(begin)
+                held.append((fragment, doc, begin, mark))
             elif doc != held[-1][1]:
                 for column, value in zip(out, (doc, begin, begin + len(fragment))):
                     column.append(value)
             else:
-                held.append((fragment, doc))
-                begins.append(begin)
+                held.append((fragment, doc, begin, mark))
         yield _spans(out, batch.schema.field("doc_id").type)
         out = ([], [], [])
     finish()
@@ -157,6 +186,21 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield _spans(out, batch.schema.field("doc_id").type)
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans in order, those that touch or overlap as one."""
+    for batch in batches:
+        runs = []
+        for spans in batch.column("spans").to_pylist():
+            merged: list[dict[str, int]] = []
+            for span in sorted(spans, key=itemgetter("begin")):
+                if merged and span["begin"] <= merged[-1]["stop"]:
+                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
+                else:
+                    merged.append(span)
+            runs.append(merged)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(runs, batch.column("spans").type)], ["doc_id", "spans"])
+
+
 def _spans(out: tuple[list, list, list], id_type: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(out[0], id_type), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int64())], ["doc_id", "begin", "stop"])
 
@@ -178,31 +222,30 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             data, offsets = utf8(batch.column("text"))
-            key, row, first, last = _fragments(data, offsets, length)
+            key, row, first, last, grams = _fragments(data, offsets, length)
             slot = _slots(key)
             kept = (bitmap.value[slot >> 6] >> (slot & 63)) & 1 == 1
             key, row, first, last = key[kept], row[kept], first[kept], last[kept]
+            mark = _marks(grams, key, last, length) - first
             whole = data.tobytes()
             fragments = [whole[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(fragments, pa.binary())],
-                ["key", "doc_id", "begin", "fragment"],
+                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(mark), pa.array(fragments, pa.binary())],
+                ["key", "doc_id", "begin", "mark", "fragment"],
             )
 
-    fragments = named.mapInArrow(scan, f"key long, doc_id {id_type}, begin long, fragment binary").repartition("key")
+    fragments = named.mapInArrow(scan, f"key long, doc_id {id_type}, begin long, mark long, fragment binary").repartition("key")
     spans = fragments.sortWithinPartitions("key", "fragment", "doc_id").mapInArrow(lambda b: _match(b, length), f"doc_id {id_type}, begin long, stop long")
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "stop")).alias("spans"))
+    by_doc = stored_small(spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "stop")).alias("spans")).mapInArrow(_merged, f"doc_id {id_type}, spans array<struct<begin:long,stop:long>>"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for body, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 body, kept, at, runs = (body or "").encode(), [], 0, 0
-                for begin, stop in sorted((s["begin"], s["stop"]) for s in found or ()):
-                    if begin > at or not runs:
-                        kept.append(body[at:begin])
-                        runs += 1
-                    at = max(at, stop)
+                for span in found or ():
+                    kept.append(body[at : span["begin"]])
+                    at, runs = span["stop"], runs + 1
                 kept = b"".join([*kept, body[at:]])
                 rows.append((len(body), len(body) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
