@@ -47,7 +47,22 @@ def _group_by_lyndon_prefix(order: list[int], place: list[int], group: list[int]
     end = len(order)
     while end > 0:
         start = group[order[end - 1]]
-        members = order[start:end] if end - start == 1 else sorted(order[start:end])
+        if end - start == 1:  # most groups: one suffix moves one other
+            p = order[start]
+            q = p - 1
+            while q >= 0 and group[q] >= start:
+                q = smaller[q]
+            smaller[p] = q
+            end = start
+            if q >= 0 and size[g := group[q]] > 1:
+                size[g] -= 1
+                last = g + size[g]
+                other = order[last]
+                order[last], order[place[q]] = q, other
+                place[other], place[q] = place[q], last
+                group[q], size[last] = last, 1
+            continue
+        members = sorted(order[start:end])
         for p in members:
             q = p - 1
             while q >= 0 and group[q] >= start:

@@ -138,19 +138,24 @@ def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tupl
 def _possible(held: list[tuple[bytes, object, int, int]], length: int) -> list[tuple[bytes, object, int, int]]:
     """The fragments of a key that could share a string of ``length`` bytes with another.
 
-    The string holds the gram that both are filed under, and at least half of
-    its other bytes lie on one side of it. Where the gram repeats, all stay.
+    The string holds the gram that both are filed under. Of its other bytes two
+    thirds lie on one side of it, or a third lies on each. Where the gram repeats, all stay.
     """
-    side = (length - _GRAM) // 2
+    other = length - _GRAM
+    third = other // 3
     sides = []
     for fragment, _, _, mark in held:
         gram = fragment[mark : mark + _GRAM]
         if fragment.find(gram) != mark or fragment.find(gram, mark + 1) >= 0:
             return held
-        left, right = fragment[max(0, mark - side) : mark], fragment[mark + _GRAM : mark + _GRAM + side]
-        sides.append((b"<" + left if len(left) == side else None, b">" + right if len(right) == side else None))
-    seen = Counter(s for pair in sides for s in pair if s)
-    return [h for h, pair in zip(held, sides) if any(s and seen[s] > 1 for s in pair)]
+        needed = ((0, other - third), (third + 1, other - 2 * third - 1), (2 * third + 2, 0))
+        sides.append([
+            (left, fragment[mark - left : mark + _GRAM + right])
+            for left, right in needed
+            if left <= mark and mark + _GRAM + right <= len(fragment)
+        ])
+    seen = Counter(s for own in sides for s in own)
+    return [h for h, own in zip(held, sides) if any(seen[s] > 1 for s in own)]
 
 
 def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -217,6 +222,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     named = docs.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_shared_keys(named, length))
+    # Spark deletes a finished shuffle when its driver collects garbage. The first scan's is as large as the tables.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
