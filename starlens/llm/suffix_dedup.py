@@ -14,7 +14,9 @@ key; neighbouring strings mostly share theirs and travel as one fragment.
 
 from __future__ import annotations
 
+import gc
 import hashlib
+import time
 from collections import Counter
 from collections.abc import Iterator
 from operator import itemgetter
@@ -96,6 +98,17 @@ def _shared_keys(docs: DataFrame, length: int) -> np.ndarray:
     return bitmap
 
 
+def _free_finished_shuffles(docs: DataFrame) -> None:
+    """Have Spark delete the first scan's shuffle files, which are larger than the input, before the second adds its own.
+
+    Spark deletes them once the driver has collected what refers to them, first in Python and then in the JVM.
+    """
+    for _ in range(3):
+        gc.collect()
+        docs.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+
+
 def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tuple[int, int, int]]:
     """Which strings of each fragment an earlier document has: fragment, first start, last start.
 
@@ -222,8 +235,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     named = docs.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_shared_keys(named, length))
-    # Spark deletes a finished shuffle when its driver collects garbage. The first scan's is as large as the tables.
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    _free_finished_shuffles(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
