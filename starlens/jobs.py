@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import approx, integrity, magnitude, performance, profile, ranking, reports, segments, shares, trends
+from starlens.plans import approx, baskets, cohorts, cube, forecast, integrity, magnitude, performance, profile, ranking, reports, segments, shares, trends
 from starlens.session import new_run_dir
 from starlens.sources import exports, warehouse
 from starlens.sources.star import read_customers, read_products, read_sales, read_star, read_table
@@ -57,6 +57,11 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_customer_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the customer table up to date from its export and say what changed."""
+    return warehouse.merge_customer_export(spark, read_table(spark, folder, "customer_csv_lines"), _c(spark, folder))
+
+
 def sales_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Sales export lines failing validation."""
     return exports.sales_feed_rejects(read_table(spark, folder, "sales_csv_lines"))
@@ -408,6 +413,29 @@ def product_pareto(spark, folder):
     return shares.product_pareto(_f(spark, folder), _p(spark, folder))
 
 
+# Customers, baskets and outlook ------------------------------------------------
+
+def customer_cohort_retention(spark, folder):
+    return cohorts.customer_cohort_retention(_f(spark, folder))
+
+
+def products_bought_together(spark, folder):
+    return baskets.products_bought_together(_f(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales with every subtotal, published as ``marts.sales_cube``."""
+    return warehouse.publish_table(cube.sales_cube(_f(spark, folder), _c(spark, folder), _p(spark, folder)), "sales_cube")
+
+
+def revenue_forecast(spark, folder):
+    return forecast.revenue_forecast(_f(spark, folder), _p(spark, folder))
+
+
+def customer_repurchase_scores(spark, folder):
+    return forecast.customer_repurchase_scores(_f(spark, folder))
+
+
 # Approximate figures -----------------------------------------------------------
 
 def approx_customers_by_country(spark, folder):

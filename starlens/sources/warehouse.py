@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.plans.reports import report_customers_view_sql, report_products_view_sql
-from starlens.schema import TABLES, ddl
+from starlens.schema import CUSTOMERS, TABLES, ddl
 from starlens.session import new_run_dir, shared_dir
 from starlens.sources.exports import (
     CUSTOMER_EXPORT,
@@ -29,9 +29,11 @@ from starlens.sources.exports import (
     parse_export,
     rejected_lines,
 )
+from starlens.sources.merge import merge_customers, parse_changes
 from starlens.sources.star import conform
 
 DEFAULT_DB = "gold"
+MARTS_DB = "marts"
 REPORT_VIEWS = ("report_customers", "report_products")
 
 
@@ -167,6 +169,31 @@ def warehouse_full_load(
     return out
 
 
+def merge_customer_export(spark: SparkSession, lines: DataFrame, customers: DataFrame, db: str = DEFAULT_DB) -> DataFrame:
+    """Merge an export into ``customers``, store the result as the warehouse customer table and quarantine bad lines.
+
+    Returns the table's rows with what happened to each.
+    """
+    create_gold_tables(spark, db)
+    run_dir = new_run_dir(spark, "merges")
+    parse_changes(lines).write.parquet(f"{run_dir}/parsed")
+    parsed = spark.read.parquet(f"{run_dir}/parsed")
+    merge_customers(customers, parsed).write.parquet(f"{run_dir}/merged")
+    merged = spark.read.parquet(f"{run_dir}/merged")
+    full_refresh(conform(merged, CUSTOMERS), f"{db}.dim_customers")
+    _ensure_quarantine(spark, db, "dim_customers")
+    full_refresh(rejected_lines(parsed), _quarantine_table(db, "dim_customers"))
+    return merged
+
+
+def publish_table(df: DataFrame, name: str, db: str = MARTS_DB) -> DataFrame:
+    """Store ``df`` as table ``name`` for BI tools, in place of its last version, and return the table."""
+    spark = df.sparkSession
+    _ensure_namespace(spark, db)
+    df.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{name}")
+    return spark.table(f"{db}.{name}")
+
+
 def fill_empty_tables(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, db: str = DEFAULT_DB) -> None:
     """Create the tables if needed and fill those without rows; loaded data is never touched."""
     create_gold_tables(spark, db)

@@ -17,7 +17,11 @@ SQL_MODULES = [
     "starlens.plans.shares",
     "starlens.plans.reports",
     "starlens.plans.integrity",
+    "starlens.plans.baskets",
+    "starlens.plans.cohorts",
+    "starlens.plans.cube",
     "starlens.sources.exports",
+    "starlens.sources.merge",
     "starlens.sources.warehouse",
     "starlens.streaming.sales_feed",
 ]

@@ -18,6 +18,8 @@ def test_most_jobs_have_reference_sql():
         "approx_customers_by_country",
         "approx_median_sales_amount",
         "catalog_columns",
+        "customer_repurchase_scores",
+        "revenue_forecast",
     }
 
 
