@@ -71,7 +71,8 @@ class Encoder:
         codes, first, piece = np.unique(found.hash, return_index=True, return_inverse=True)
         if len(self._codes) > _MOST_PIECES:
             self._forget()
-        new = np.flatnonzero(~np.isin(codes, self._codes, assume_unique=True))
+        at = np.searchsorted(self._codes, codes)
+        new = np.flatnonzero(np.append(self._codes, np.uint64(0))[at] != codes) if len(self._codes) else np.arange(len(codes))
         if len(new):
             text = data.tobytes()
             self._learn(codes[new], [text[a:b].decode() for a, b in zip(found.start[first[new]], found.end[first[new]])])
