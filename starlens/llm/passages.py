@@ -5,16 +5,17 @@ not taken from the layout. A text is cut at words whose neighbourhood hashes low
 among the words around it: the same passage is cut at the same words in every
 document, and a passage of 50 words holds a few whole paragraphs.
 
-Paragraphs that share the least hash of their word shingles under one of a few
-hash functions collide. Colliding paragraphs are linked if their exact Jaccard
-similarity is high enough, links form components, and the first paragraph of
-each component stays where it is.
+The least hashes of a paragraph's word shingles are its keys, as many as it takes
+for similar paragraphs to have one in common for certain. All different paragraphs of
+a key that can be similar are compared by their exact Jaccard similarity, links form
+components, and the first paragraph of each component stays where it is.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,17 @@ from starlens.operators.ordering import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.95
 REACH = 5
 MIN_WORDS = 20
+FEW = 32
 
 
-def bands_for(similarity: float, recall: float) -> int:
-    """How many hash functions find a pair of that similarity with probability ``recall``.
+def keys_for(size: np.ndarray | int, similarity: float) -> np.ndarray:
+    """How many of its first shingles, in any common order, a set shares at least one of with every similar set.
 
-    Each is a band of its own: one equal minimum is enough to collide.
+    Similar sets share at least ``similarity`` times ``size`` shingles, so no more than the others can come before those.
     """
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity) - 1e-9)) if similarity < 1 else 1
+    return size - np.maximum(np.ceil(similarity * size - 1e-9), 1).astype(np.int64) + 1
 
 
 def _cuts(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -58,8 +59,8 @@ def _cuts(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """A row for each paragraph and band. Copies within a block are marked ``known`` and spread out."""
+def _paragraphs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """A row for each paragraph and key. Copies within a block are marked ``known`` and spread out."""
     for batch in tx.blocks(batches, "text"):
         data, offsets = tx.utf8(batch.column("text"))
         w = tx.words(data, offsets)
@@ -78,45 +79,80 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
         ends = np.cumsum(size)
         own = grams[np.repeat(first - ends + size, size) + np.arange(size.sum())]
         content = np.add.reduceat(tx.mix(own), ends - size)
-        short = own.astype("<u2")
-        place = np.arange(len(first), dtype=np.int32)
-        start = w.start[first] - offsets[row]
-        columns = {"doc_id": batch.column("doc_id").take(pa.array(row)), "content": content.view(np.int64), "start": start, "stop": stop - offsets[row], "words": last - first}
-        sets = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, ends * 2).astype(np.int32)), pa.py_buffer(short)])
+        of = np.repeat(np.arange(len(first)), size)
+        order = np.lexsort((own, of))
+        own, of = own[order], of[order]
+        new = np.append(True, (own[1:] != own[:-1]) | (of[1:] != of[:-1]))
+        own, of = own[new], of[new]
+        size = np.bincount(of, minlength=len(first))
+        ends = np.cumsum(size)
+        short = (own >> np.uint64(32)).astype("<u4")
+        sets = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(short)])
         _, once = np.unique(content, return_index=True)
         known = np.ones(len(first), bool)
         known[once] = False
         copied = np.isin(content, content[known])
-        for band in range(bands):
-            least = tx.mix(np.minimum.reduceat(tx.mix(own ^ np.uint64(0xA5A5A5A5 * (band + 1))), ends - size) + np.uint64(band))
-            keep = ~known if band else np.ones(len(first), bool)
-            key = np.where(known, tx.mix(content + place.astype(np.uint64)), least)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key[keep].view(np.int64)),
-                    columns["doc_id"].filter(pa.array(keep)),
-                    *(pa.array(columns[c][keep].astype(np.int64)) for c in ("content", "start", "stop", "words")),
-                    pa.array(copied[keep] & (band == 0)),
-                    pa.array(known[keep]),
-                    sets.filter(pa.array(keep)),
-                ],
-                ["key", "doc_id", "content", "start", "stop", "words", "copied", "known", "grams"],
-            )
-
-
-def _jaccard(a: bytes, b: bytes) -> float:
-    x, y = (set(np.frombuffer(s, "<u2").tolist()) for s in (a, b))
-    return len(x & y) / len(x | y)
+        rank = np.arange(len(own)) - (ends - size)[of]
+        keyed = np.flatnonzero(rank < np.where(known, 1, keys_for(size, similarity))[of])
+        at, leads = of[keyed], rank[keyed] == 0
+        key = np.where(known[at], tx.mix(content[at] + at.astype(np.uint64)), own[keyed])
+        numbers = (key.view(np.int64), content.view(np.int64)[at], (w.start[first] - offsets[row])[at], (stop - offsets[row])[at], (last - first)[at])
+        key, *numbers = (pa.array(c.astype(np.int64)) for c in numbers)
+        yield pa.RecordBatch.from_arrays(
+            [key, batch.column("doc_id").take(pa.array(row[at])), *numbers, pa.array(copied[at] & leads), pa.array(known[at]), sets.take(pa.array(at))],
+            ["key", "doc_id", "content", "start", "stop", "words", "copied", "known", "grams"],
+        )
+
+
+def _links(group: dict[bytes, int], similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of similar contents that connect all of a key's contents that similar pairs connect.
+
+    ``group`` has a content for each set of shingles. Many sets are filed again under
+    their shingles that are rarest among them, so a common phrase doesn't make all its surroundings meet.
+    """
+    sets, contents = [set(np.frombuffer(s, "<u4").tolist()) for s in group], list(group.values())
+    meetings: Collection[Collection[int]] = [range(len(sets))]
+    if len(sets) > FEW:
+        count, filed = Counter(chain.from_iterable(sets)), defaultdict(list)
+        for i, own in enumerate(sets):
+            for gram in sorted(own, key=lambda g: (count[g], g))[: keys_for(len(own), similarity)]:
+                filed[gram].append(i)
+        meetings = filed.values()
+
+    def close(i: int, j: int) -> bool:
+        a, b = sets[i], sets[j]
+        if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+            return False
+        both = len(a & b)
+        return both >= similarity * (len(a) + len(b) - both)
+
+    for meeting in meetings:
+        parts: list[list[int]] = []
+        for i in meeting:
+            joined, apart = [i], []
+            for part in parts:
+                j = next((j for j in part if close(i, j)), None)
+                if j is None:
+                    apart.append(part)
+                else:
+                    yield contents[i], contents[j]
+                    joined = part + joined if len(joined) == 1 else joined + part
+            parts = [*apart, joined]
 
 
 def _collisions(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and content: the paragraphs that collide, and links of different contents.
-
-    A new content is compared with the first and the previous one of its key,
-    so a very common key needs no more memory than any other.
-    """
+    """From rows sorted by key and content: the paragraphs that collide, and links of different contents."""
     names = ["content", "start", "stop", "words"]
-    held = opened = None  # the last row so far, and the first of the latest key with several contents
+
+    def found(members: pa.RecordBatch, links: list[tuple[int, int]]) -> pa.RecordBatch:
+        none, pairs = pa.nulls(len(links), pa.int64()), np.array(links, np.int64).reshape(-1, 2)
+        ids = pa.concat_arrays([members.column("doc_id"), pa.nulls(len(links), members.column("doc_id").type)])
+        rest = [pa.concat_arrays([members.column(c), none if c != "content" else pa.array(pairs[:, 0])]) for c in names]
+        similar = pa.concat_arrays([pa.nulls(members.num_rows, pa.int64()), pa.array(pairs[:, 1])])
+        return pa.RecordBatch.from_arrays([ids, *rest, similar], ["doc_id", *names, "similar_to"])
+
+    held = opened = None  # the last row so far, and the latest key with several contents
+    group: dict[bytes, int] = {}
     for batch in batches:
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
@@ -129,20 +165,20 @@ def _collisions(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         meets[:-1] |= same
         links, grams = [], batch.column("grams")
         for i in (np.flatnonzero(same & (content[1:] != content[:-1])) + 1).tolist():
-            now, before = ((int(key[j]), int(content[j]), grams[j].as_py()) for j in (i, i - 1))
-            if opened is None or opened[0] != now[0]:
-                opened = before
-            links += [(now[1], other[1]) for other in {opened[1]: opened, before[1]: before}.values() if _jaccard(now[2], other[2]) >= similarity]
-        members = batch.filter(pa.array(meets))
-        none, pairs = pa.nulls(len(links), pa.int64()), np.array(links, np.int64).reshape(-1, 2)
-        ids = pa.concat_arrays([members.column("doc_id"), pa.nulls(len(links), members.column("doc_id").type)])
-        rest = [pa.concat_arrays([members.column(c), none if c != "content" else pa.array(pairs[:, 0])]) for c in names]
-        similar = pa.concat_arrays([pa.nulls(members.num_rows, pa.int64()), pa.array(pairs[:, 1])])
-        yield pa.RecordBatch.from_arrays([ids, *rest, similar], ["doc_id", *names, "similar_to"])
+            if opened != key[i]:
+                links += _links(group, similarity)
+                opened, group = key[i], {grams[i - 1].as_py(): int(content[i - 1])}
+            now = int(content[i])
+            equal = group.setdefault(grams[i].as_py(), now)
+            if equal != now:
+                links.append((now, equal))
+        yield found(batch.filter(pa.array(meets)), links)
+    if held is not None:
+        yield found(held.slice(1), list(_links(group, similarity)))
 
 
 def repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL, min_words: int = MIN_WORDS
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """The passages of each document that a document with a smaller id has too.
 
@@ -155,11 +191,10 @@ def repeated_passages(
     and very short texts have no passages. Rows without an id are left alone;
     rows that repeat an id count as one document. An empty table gives no rows.
     """
-    bands = bands_for(similarity, recall)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     schema = "content long, start long, stop long, words long"
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.mapInArrow(lambda b: _paragraphs(b, bands), f"key long, doc_id {id_type}, {schema}, copied boolean, known boolean, grams binary")
+    rows = docs.mapInArrow(lambda b: _paragraphs(b, similarity), f"key long, doc_id {id_type}, {schema}, copied boolean, known boolean, grams binary")
     rows = rows.repartition("key").sortWithinPartitions("key", "content")
     met = materialize(rows.mapInArrow(lambda b: _collisions(b, similarity), f"doc_id {id_type}, {schema}, similar_to long"))
     roots = components(met.where("similar_to is not null").select("content", "similar_to"))
