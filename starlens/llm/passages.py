@@ -9,6 +9,9 @@ The least hashes of a paragraph's word shingles are its keys, as many as it take
 for similar paragraphs to have one in common for certain. All different paragraphs of
 a key that can be similar are compared by their exact Jaccard similarity, links form
 components, and the first paragraph of each component stays where it is.
+
+A repeated paragraph is only where a copied passage is found. From there the two texts are
+followed word by word in both directions, over changed words too, to where the passage ends.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ SIMILARITY = 0.8
 REACH = 5
 MIN_WORDS = 20
 FEW = 32
+CONTEXT_WORDS = 64
+INSIDE_WORDS = 20
+MOST_CHANGED = 3
+MOST_SENT = 20_000
 
 
 def keys_for(size: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -177,13 +184,103 @@ def _collisions(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         yield found(held.slice(1), list(_links(group, similarity)))
 
 
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around each of a text's ``places`` in reading order, or backwards unless ``after``.
+
+    They start ``INSIDE_WORDS`` before the place, with zeros where the text has no words.
+    """
+    for batch in tx.blocks(batches, "text"):
+        w = tx.words(*(cut := tx.utf8(batch.column("text"))))
+        short, bounds = (w.hash >> np.uint64(32)).astype("<u4"), np.searchsorted(w.row, np.arange(batch.num_rows + 1))
+        rows, ats, afters, near = [], [], [], []
+        for row, places in enumerate(batch.column("places").to_pylist()):
+            low, high = bounds[row], bounds[row + 1]
+            for place in places:
+                at = low + np.searchsorted(w.start[low:high], cut[1][row] + place["at"])
+                inside, outside = short[low:at][::-1], short[at:high]
+                if not place["after"]:
+                    inside, outside = outside, inside
+                inside = inside[:INSIDE_WORDS][::-1]
+                words = np.concatenate([np.zeros(INSIDE_WORDS - len(inside), "<u4"), inside, outside[:CONTEXT_WORDS]])
+                rows.append(row)
+                ats.append(place["at"])
+                afters.append(place["after"])
+                near.append(words.tobytes())
+        ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(ats, pa.int64()), pa.array(afters, pa.bool_()), pa.array(near, pa.binary())], ["kept_doc", "at", "after", "near"])
+
+
+def common_words(own: list[int], other: list[int]) -> int:
+    """How many first words of ``own`` are a copy of the first words of ``other``.
+
+    A few words may be changed, added or missing if ``SHINGLE_WORDS`` times as many equal words follow.
+    """
+    i = j = 0
+    changes = sorted(((a, b) for a in range(MOST_CHANGED + 1) for b in range(MOST_CHANGED + 1) if a or b), key=lambda c: (max(c), abs(c[0] - c[1])))
+    while True:
+        while i < len(own) and j < len(other) and own[i] == other[j]:
+            i, j = i + 1, j + 1
+        for a, b in changes:
+            size = SHINGLE_WORDS * max(a, b)
+            following = own[i + a : i + a + size]
+            if len(following) == size and following == other[j + b : j + b + size]:
+                i, j = i + a + size, j + b + size
+                break
+        else:
+            return i
+
+
+def _reach(inside: list[int], outside: list[int], near: list[int]) -> int:
+    """How many words of ``outside`` go on as ``near`` does.
+
+    Similar paragraphs can end a few words apart, so the texts are also lined up from ``inside`` the paragraph.
+    """
+    lined_up = common_words(inside + outside, near[INSIDE_WORDS - len(inside) :]) - len(inside)
+    return max(lined_up, common_words(outside, near[INSIDE_WORDS:]))
+
+
+def _extended(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The passages of each text, from its ``edges``: runs of repeated paragraphs with the words beside their first copy."""
+    for batch in tx.blocks(batches, "text"):
+        w = tx.words(*(cut := tx.utf8(batch.column("text"))))
+        short, bounds = (w.hash >> np.uint64(32)).astype("<u4"), np.searchsorted(w.row, np.arange(batch.num_rows + 1))
+        rows, removed, spans = [], [], []
+        for row, edges in enumerate(batch.column("edges").to_pylist()):
+            low, high, base = int(bounds[row]), int(bounds[row + 1]), int(cut[1][row])
+            found = []
+            for edge in edges:
+                first, last = (low + int(np.searchsorted(w.start[low:high], base + edge[c])) for c in ("start", "stop"))
+                near = np.frombuffer(edge["near"] or b"", "<u4").tolist()
+                ahead, inner = 2 * CONTEXT_WORDS, min(INSIDE_WORDS, last - first)
+                if edge["after"]:
+                    last += _reach(short[last - inner : last].tolist(), short[last : min(last + ahead, high)].tolist(), near)
+                else:
+                    first -= _reach(short[first : first + inner][::-1].tolist(), short[max(first - ahead, low) : first][::-1].tolist(), near)
+                found.append((first, last, edge["kept_in"]))
+            passages: list[tuple] = []
+            for first, last, kept_in in sorted(found):
+                if passages and first <= passages[-1][1]:
+                    before = passages.pop()
+                    first, last, kept_in = before[0], max(last, before[1]), min(kept_in, before[2])
+                passages.append((first, last, kept_in))
+            passages = [p for p in passages if p[1] - p[0] >= min_words]
+            if passages:
+                rows.append(row)
+                removed.append(sum(last - first for first, last, _ in passages))
+                ends = [int(w.start[last]) if last < high else int(cut[1][row + 1]) for _, last, _ in passages]
+                spans.append([{"start": int(w.start[first]) - base, "stop": end - base, "kept_in": kept_in} for (first, _, kept_in), end in zip(passages, ends)])
+        ids = batch.column("doc_id")
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kept_in", ids.type)]))
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), pa.array(removed, pa.int64()), pa.array(spans, kind)], ["doc_id", "removed_words", "spans"])
+
+
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """The passages of each document that a document with a smaller id has too.
 
-    A passage is a run of repeated paragraphs of at least ``min_words`` words,
-    so greetings, headings and other short common lines stay.
+    A passage is a run of repeated paragraphs with the words around it that are
+    copied too. It has at least ``min_words`` words, so greetings, headings and other short common lines stay.
     Returns one row for each document with such passages: ``doc_id``,
     ``removed_words`` and ``spans``, the passages in order as ``start`` and
     ``stop`` (bytes of the UTF-8 text) and ``kept_in``, the document that
@@ -200,14 +297,22 @@ def repeated_passages(
     roots = components(met.where("similar_to is not null").select("content", "similar_to"))
     members = met.where("similar_to is null").join(roots, F.col("content") == F.col("node"), "left").select(
         "doc_id", "start", "stop", "words", F.coalesce("root", "content").alias("root"))
-    kept = members.groupBy("root").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")).where("last > kept_in").drop("last")
-    removed = members.join(kept, "root").where("doc_id > kept_in").groupBy("doc_id", "start", "stop").agg(F.min("kept_in").alias("kept_in"), F.max("words").alias("words"))
+    kept = members.groupBy("root").agg(F.min(F.struct("doc_id", "start", "stop")).alias("kept"), F.max("doc_id").alias("last")).where("last > kept.doc_id").drop("last")
+    removed = members.join(kept, "root").where("doc_id > kept.doc_id").groupBy("doc_id", "start", "stop").agg(F.min("kept").alias("kept"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
     apart = F.coalesce((F.lag("stop").over(in_text) != F.col("start")).cast("int"), F.lit(1))
     runs = removed.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_text)).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("kept_in").alias("kept_in"), F.sum("words").alias("words"))
-    return runs.where(F.col("words") >= min_words).groupBy("doc_id").agg(
-        F.sum("words").alias("removed_words"), F.sort_array(F.collect_list(F.struct("start", "stop", "kept_in"))).alias("spans"))
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("kept.doc_id").alias("kept_in"), F.min_by("kept", "start").alias("first"), F.max_by("kept", "start").alias("last"))
+    sides = [F.struct(F.col(f"{side}.doc_id").alias("kept_doc"), F.col(f"{side}.{end}").alias("at"), F.lit(end == "stop").alias("after")) for side, end in (("first", "start"), ("last", "stop"))]
+    edges = materialize(runs.select("doc_id", "start", "stop", "kept_in", F.inline(F.array(*sides))))
+    beside = ["kept_doc", "at", "after"]
+    places = edges.select(*beside).distinct().groupBy(F.col("kept_doc").alias("doc_id")).agg(F.collect_list(F.struct("at", "after")).alias("places"))
+    contexts = docs.join(stored_small(places), "doc_id").mapInArrow(_contexts, f"kept_doc {id_type}, at long, after boolean, near binary")
+    edges = edges.join(stored_small(contexts.groupBy(*beside).agg(F.min("near").alias("near")), MOST_SENT), beside)
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "kept_in", "after", "near")).alias("edges"))
+    spans = f"array<struct<start: bigint, stop: bigint, kept_in: {id_type}>>"
+    found = docs.join(stored_small(edges, MOST_SENT), "doc_id").mapInArrow(lambda b: _extended(b, min_words), f"doc_id {id_type}, removed_words long, spans {spans}")
+    return found.dropDuplicates(["doc_id"])
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
