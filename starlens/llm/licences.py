@@ -3,12 +3,14 @@
 Each line, and each text as a whole, is compared with the templates after case
 and punctuation are dropped. With ``a`` and ``b`` different bigrams two texts can reach a
 coefficient ``t`` only if neither count exceeds the other by more than
-``(2 - t) / t``, so most lines are ruled out by their number of words. Documents are
-scanned in place; only the few templates travel.
+``(2 - t) / t``, so most lines are ruled out by their number of words. Notices wrapped over
+lines or inside a longer line are found in windows that start and end with a template's bigrams.
+Documents are scanned in place; only the few templates travel.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,10 +57,10 @@ def _bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def scan_licences(
     docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, doc_id: str = "doc_id", text: str = "text", min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """The licence notices in each document, one row for each line or text that matches.
+    """The licence notices in each document, one row for each line, text or part of a text that matches.
 
-    Returns ``doc_id``, ``licence``, ``dice`` and ``line`` (from 1; 0 when only
-    the whole text matches). The most similar template counts, of equals the first.
+    Returns ``doc_id``, ``licence``, ``dice`` and ``line`` (from 1, where a part starts; 0 when only
+    the whole text matches). Parts don't overlap each other or a line that matches; the longest notice counts. The most similar template counts, of equals the first.
     Null and empty texts, and lines of one word, match nothing. Repeated rows are reported each.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -87,15 +89,56 @@ def scan_licences(
             if dice >= min_dice:
                 yield int(i), dice, which
 
+    def parts(data: np.ndarray, offsets: np.ndarray, matched: list[tuple[int, int]]) -> Iterator[tuple[int, int, float, int]]:
+        """Row, first byte, coefficient and template of the notices outside the ``matched`` bytes."""
+        words = tx.words(data, offsets)
+        grams, whole = tx.shingles(words.hash, words.row, 2)
+        if not len(grams) or not len(known):
+            return
+        taken = np.zeros(len(words.start), bool)
+        for start, stop in matched:
+            taken[slice(*np.searchsorted(words.start, (start, stop)))] = True
+        hits = np.flatnonzero(whole & ~taken[:-1] & ~taken[1:] & (known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams))
+        found = []
+        for i, own in enumerate(sets):
+            # A window needs this many of the template's bigrams, and more bigrams than ``most`` are too many.
+            least, most = math.ceil(len(own) / spread - 1e-9), int(spread * len(own) + 1e-9)
+            hit = hits[np.isin(grams[hits], list(own))] if own else hits[:0]
+            if len(hit) < max(least, 1):
+                continue
+            first, last = hit[: len(hit) - least + 1], hit[least - 1 :]
+            for start in first[(last - first < most) & (words.row[first] == words.row[last])].tolist():
+                seen: set[int] = set()
+                both, best = 0, (0.0, 0, 0)
+                for at in range(start, min(start + most, len(grams))):
+                    if not whole[at] or taken[at] or taken[at + 1]:
+                        break
+                    gram = int(grams[at])
+                    both += gram in own and gram not in seen
+                    seen.add(gram)
+                    best = max(best, (2 * both / (len(seen) + len(own)), both, at))
+                if best[0] >= min_dice:
+                    found.append((-best[1], -best[0], i, start, best[2] + 2))
+        for _, dice, i, start, stop in sorted(found):
+            if not taken[start:stop].any():
+                taken[start:stop] = True
+                yield int(words.row[start]), int(words.start[start]), -dice, i
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.blocks(batches, "text"):
             data, offsets = tx.utf8(batch.column("text"))
             lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
             row_of = np.searchsorted(offsets, lines[:-1], "right") - 1
             first = np.searchsorted(row_of, row_of)
-            out = [(int(row_of[i]), names[which], dice, int(i - first[i]) + 1) for i, dice, which in matches(data, lines)]
+            alike = list(matches(data, lines))
+            out = [(int(row_of[i]), names[which], dice, int(i - first[i]) + 1) for i, dice, which in alike]
             matched = {row for row, *_ in out}
-            out += [(i, names[which], dice, 0) for i, dice, which in matches(data, offsets) if i not in matched]
+            texts = [(i, names[which], dice, 0) for i, dice, which in matches(data, offsets) if i not in matched]
+            spans = [(int(lines[i]), int(lines[i + 1])) for i, *_ in alike] + [(int(offsets[i]), int(offsets[i + 1])) for i, *_ in texts]
+            out += texts
+            for row, start, dice, which in parts(data, offsets, spans):
+                i = int(np.searchsorted(lines, start, "right")) - 1
+                out.append((row, names[which], dice, int(i - first[i]) + 1))
             rows, licence, dice, line = zip(*out) if out else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(licence, pa.string()), pa.array(dice, pa.float64()), pa.array(line, pa.int32())],
