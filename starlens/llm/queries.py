@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import decontamination, fingerprints, licences, packing, passages, quality, simhash_dedup, suffix_dedup, url_rules, warc
+from starlens.llm import decontamination, fingerprints, licences, packing, passages, quality, quality_rules, resampling, simhash_dedup, suffix_dedup, url_rules, warc
 from starlens.session import new_run_dir
 from starlens.sources.star import read_table
 
@@ -79,3 +79,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in documents."""
     return licences.scan_licences(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts, its distances to its language and whether to keep it."""
+    return quality_rules.judge_rules(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
