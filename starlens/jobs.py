@@ -9,10 +9,12 @@ feed) keep their data under the shared folder named by
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import approx, baskets, cohorts, cube, forecast, integrity, magnitude, performance, profile, ranking, reports, segments, shares, trends
-from starlens.session import new_run_dir
+from starlens.plans import approx, baskets, cohorts, costing, cube, daily, forecast, integrity, magnitude, performance, persons, profile, ranking, reports, segments, shares, trends
+from starlens.session import shared_dir
 from starlens.sources import exports, warehouse
 from starlens.sources.star import read_customers, read_products, read_sales, read_star, read_table
 from starlens.streaming import sales_feed
@@ -62,19 +64,27 @@ def merge_customer_export(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.merge_customer_export(spark, read_table(spark, folder, "customer_csv_lines"), _c(spark, folder))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each customer with the time it was valid, stored as ``marts.customer_history``."""
+    return warehouse.store_customer_history(spark, read_table(spark, folder, "customer_csv_lines"), _c(spark, folder))
+
+
 def sales_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Sales export lines failing validation."""
     return exports.sales_feed_rejects(read_table(spark, folder, "sales_csv_lines"))
 
 
 def _run_feed(spark: SparkSession, folder: str) -> str:
-    base = new_run_dir(spark, "sales_feed")
-    sales_feed.run_sales_feed(spark, f"{folder.rstrip('/')}/sales_csv_lines*.parquet", base)
+    """Take in what has landed since the last run; a source has one feed folder, so every run goes on where the last stopped."""
+    source = f"{folder.rstrip('/')}/sales_csv_lines*.parquet"
+    base = f"{shared_dir(spark)}/starlens/sales_feed/{sha256(source.encode()).hexdigest()[:16]}"
+    warehouse.create_gold_tables(spark)
+    sales_feed.run_sales_feed(spark, source, base, fact_table=f"{warehouse.DEFAULT_DB}.fact_sales")
     return base
 
 
 def sales_feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed sales lines into fact rows, first delivery of each file only."""
+    """Stream the landed sales lines into ``gold.fact_sales``, first delivery of each file only; returns them with their file position."""
     return sales_feed.ingested_rows(spark, _run_feed(spark, folder))
 
 
@@ -88,6 +98,11 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales_feed.monthly_revenue(spark, _run_feed(spark, folder))
 
 
+def final_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sales, given out once when the day is complete."""
+    return sales_feed.final_daily_sales(spark, _run_feed(spark, folder))
+
+
 def publish_report_views(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Publish the two report views; warehouse tables without rows are filled from ``folder`` first."""
     star = read_star(spark, folder)
@@ -436,6 +451,24 @@ def customer_repurchase_scores(spark, folder):
     return forecast.customer_repurchase_scores(_f(spark, folder))
 
 
+def resolve_duplicate_customers(spark, folder):
+    return persons.resolve_duplicate_customers(_c(spark, folder))
+
+
+def profit_by_cost_in_force(spark, folder):
+    return costing.profit_by_cost_in_force(_f(spark, folder), _p(spark, folder))
+
+
+# Day by day ----------------------------------------------------------------------
+
+def open_shipments_by_day(spark, folder):
+    return daily.open_shipments_by_day(_f(spark, folder), _c(spark, folder))
+
+
+def active_customers_by_day(spark, folder):
+    return daily.active_customers_by_day(_f(spark, folder))
+
+
 # Approximate figures -----------------------------------------------------------
 
 def approx_customers_by_country(spark, folder):

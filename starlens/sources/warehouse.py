@@ -29,6 +29,7 @@ from starlens.sources.exports import (
     parse_export,
     rejected_lines,
 )
+from starlens.sources.history import customer_versions, parse_deliveries
 from starlens.sources.merge import merge_customers, parse_changes
 from starlens.sources.star import conform
 
@@ -194,6 +195,20 @@ def publish_table(df: DataFrame, name: str, db: str = MARTS_DB) -> DataFrame:
     return spark.table(f"{db}.{name}")
 
 
+def store_customer_history(spark: SparkSession, lines: DataFrame, customers: DataFrame, db: str = MARTS_DB) -> DataFrame:
+    """Store every state of each customer as table ``customer_history`` and quarantine the deliveries' bad lines.
+
+    All arrivals are parsed before a table is written, so an unreadable one changes nothing.
+    """
+    staged = f"{new_run_dir(spark, 'history')}/parsed"
+    parse_deliveries(lines).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    history = publish_table(customer_versions(customers, parsed), "customer_history", db)
+    _ensure_quarantine(spark, db, "customer_history")
+    full_refresh(rejected_lines(parsed), _quarantine_table(db, "customer_history"))
+    return history
+
+
 def fill_empty_tables(spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, db: str = DEFAULT_DB) -> None:
     """Create the tables if needed and fill those without rows; loaded data is never touched."""
     create_gold_tables(spark, db)

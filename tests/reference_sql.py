@@ -19,8 +19,11 @@ SQL_MODULES = [
     "starlens.plans.integrity",
     "starlens.plans.baskets",
     "starlens.plans.cohorts",
+    "starlens.plans.costing",
     "starlens.plans.cube",
+    "starlens.plans.daily",
     "starlens.sources.exports",
+    "starlens.sources.history",
     "starlens.sources.merge",
     "starlens.sources.warehouse",
     "starlens.streaming.sales_feed",

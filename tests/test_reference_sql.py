@@ -19,6 +19,7 @@ def test_most_jobs_have_reference_sql():
         "approx_median_sales_amount",
         "catalog_columns",
         "customer_repurchase_scores",
+        "resolve_duplicate_customers",
         "revenue_forecast",
     }
 
