@@ -69,11 +69,12 @@ def _group_by_lyndon_prefix(order: list[int], place: list[int], group: list[int]
                 q = smaller[q]
             smaller[p] = q
         end = start
-        pointed = Counter(smaller[p] for p in members)
-        pointed.pop(-1, None)
-        by_count: dict[int, list[int]] = {}
-        for q, count in pointed.items():
-            by_count.setdefault(count, []).append(q)
+        pointed = [q for p in members if (q := smaller[p]) >= 0]
+        by_count: dict[int, list[int]] = {1: pointed}
+        if len(set(pointed)) < len(pointed):
+            by_count = {}
+            for q, count in Counter(pointed).items():
+                by_count.setdefault(count, []).append(q)
         for count in sorted(by_count, reverse=True):
             moved: dict[int, int] = {}
             for q in by_count[count]:

@@ -19,6 +19,7 @@ import hashlib
 import time
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -32,6 +33,7 @@ from starlens.operators.joins import stored_small
 
 LENGTH = 50
 _GRAM = 24
+_STEP = 5
 _SLOTS = 28
 _VALUES = byte_table(b"")
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -115,11 +117,13 @@ def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tupl
     The suffixes of all fragments are sorted together; strings that are equal
     then follow one another.
     """
-    text, owner = [], []
+    owner: list[int] = []
+    room: list[int] = []  # of each position: up to where its fragment goes
+    starts = []
     for i, (content, _) in enumerate(contents):
-        text += [b + 2 for b in content] + [1]
+        starts.append(len(owner))
         owner += [i] * (len(content) + 1)
-    starts = np.cumsum([0] + [len(c) + 1 for c, _ in contents])
+        room += [len(owner) - 1] * (len(content) + 1)
     joined = b"\n".join(c for c, _ in contents)
     hits: list[int] = []
 
@@ -128,13 +132,15 @@ def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tupl
         hits.extend(p for p in equal if contents[owner[p]][1] > least)
 
     equal: list[int] = []
-    for p in suffix_array(text + [0]):
-        if p < len(owner) and p + length < starts[owner[p] + 1]:
-            if equal and joined[p : p + length] != joined[equal[0] : equal[0] + length]:
-                close(equal)
-                equal = []
+    string = b""
+    for p in suffix_array([*joined, -1]):
+        if p + length <= room[p]:
+            if (here := joined[p : p + length]) != string:
+                if len(equal) > 1:
+                    close(equal)
+                equal, string = [], here
             equal.append(p)
-    if equal:
+    if len(equal) > 1:
         close(equal)
     first = last = None
     for p in sorted(hits):
@@ -142,33 +148,37 @@ def _covered(contents: list[tuple[bytes, object]], length: int) -> Iterator[tupl
             last = p
             continue
         if last is not None:
-            yield owner[first], int(first - starts[owner[first]]), int(last - starts[owner[first]])
+            yield owner[first], first - starts[owner[first]], last - starts[owner[first]]
         first = last = p
     if last is not None:
-        yield owner[first], int(first - starts[owner[first]]), int(last - starts[owner[first]])
+        yield owner[first], first - starts[owner[first]], last - starts[owner[first]]
 
 
 def _possible(held: list[tuple[bytes, object, int, int]], length: int) -> list[tuple[bytes, object, int, int]]:
-    """The fragments of a key that could share a string of ``length`` bytes with another.
+    """The parts of a key's fragments that could share a string of ``length`` bytes with another fragment.
 
-    The string holds the gram that both are filed under. Of its other bytes two
-    thirds lie on one side of it, or a third lies on each. Where the gram repeats, all stay.
+    The string holds the gram that both are filed under. Wherever in the string
+    the gram lies, one of a few patterns around it must occur in both; a pattern
+    also tells where the string can begin. Where the gram repeats, all stays.
     """
     other = length - _GRAM
-    third = other // 3
+    needed = [(before, max(0, other - before - _STEP + 1)) for before in range(0, other + 1, _STEP)]
     sides = []
     for fragment, _, _, mark in held:
         gram = fragment[mark : mark + _GRAM]
         if fragment.find(gram) != mark or fragment.find(gram, mark + 1) >= 0:
             return held
-        needed = ((0, other - third), (third + 1, other - 2 * third - 1), (2 * third + 2, 0))
-        sides.append([
-            (left, fragment[mark - left : mark + _GRAM + right])
-            for left, right in needed
-            if left <= mark and mark + _GRAM + right <= len(fragment)
-        ])
-    seen = Counter(s for own in sides for s in own)
-    return [h for h, own in zip(held, sides) if any(seen[s] > 1 for s in own)]
+        size = len(fragment) - mark - _GRAM
+        sides.append([(before, fragment[mark - before : mark + _GRAM + after]) for before, after in needed if before <= mark and after <= size])
+    seen = Counter(chain.from_iterable(sides))
+    parts = []
+    for (fragment, doc, begin, mark), own in zip(held, sides):
+        if shared := [before for before, pattern in own if seen[before, pattern] > 1]:
+            low = max(0, mark - shared[-1] - _STEP + 1)
+            part = fragment[low : mark - shared[0] + length]
+            if len(part) >= length:
+                parts.append((part, doc, begin + low, mark - low))
+    return parts
 
 
 def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
