@@ -13,7 +13,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import approx, baskets, cohorts, costing, cube, daily, forecast, integrity, magnitude, performance, persons, profile, ranking, reports, segments, shares, trends
+from starlens.plans import anomalies, approx, baskets, cohorts, costing, cube, daily, forecast, integrity, magnitude, performance, persons, profile, ranking, reports, segments, shares, trends
 from starlens.session import shared_dir
 from starlens.sources import exports, warehouse
 from starlens.sources.star import read_customers, read_products, read_sales, read_star, read_table
@@ -141,8 +141,14 @@ def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
+def _as_view(report: DataFrame, name: str) -> DataFrame:
+    """The report, also published as a view of the session; :func:`publish_report_views` makes lasting ones."""
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def report_customers(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    return reports.report_customers(_f(spark, folder), _c(spark, folder), as_of)
+    return _as_view(reports.report_customers(_f(spark, folder), _c(spark, folder), as_of), "report_customers")
 
 
 def report_customers_at(spark: SparkSession, folder: str, as_of: str = "2022-12-31") -> DataFrame:
@@ -151,7 +157,7 @@ def report_customers_at(spark: SparkSession, folder: str, as_of: str = "2022-12-
 
 
 def report_products(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    return reports.report_products(_f(spark, folder), _p(spark, folder), _c(spark, folder), as_of)
+    return _as_view(reports.report_products(_f(spark, folder), _p(spark, folder), _c(spark, folder), as_of), "report_products")
 
 
 # Profiling -------------------------------------------------------------------
@@ -465,6 +471,10 @@ def open_shipments_by_day(spark, folder):
     return daily.open_shipments_by_day(_f(spark, folder), _c(spark, folder))
 
 
+def unusual_sales_days(spark, folder):
+    return anomalies.unusual_sales_days(_f(spark, folder), _p(spark, folder))
+
+
 def active_customers_by_day(spark, folder):
     return daily.active_customers_by_day(_f(spark, folder))
 
@@ -481,3 +491,8 @@ def approx_median_sales_amount(spark, folder):
 
 def approx_business_volume(spark, folder):
     return approx.approx_business_volume(_f(spark, folder))
+
+
+def approx_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Rough customer counts of any span of months, from the summaries that it stores as ``marts.daily_customers``."""
+    return approx.approx_customers_by_period(warehouse.publish_table(approx.daily_customer_sketches(_f(spark, folder)), "daily_customers"))

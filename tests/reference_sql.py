@@ -17,6 +17,7 @@ SQL_MODULES = [
     "starlens.plans.shares",
     "starlens.plans.reports",
     "starlens.plans.integrity",
+    "starlens.plans.anomalies",
     "starlens.plans.baskets",
     "starlens.plans.cohorts",
     "starlens.plans.costing",

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starlens import jobs
 from starlens.plans import approx, magnitude
-from starlens.sources.star import read_star
+from starlens.sources.star import read_sales, read_star
 
 
 def within(approx_value, exact):
@@ -38,3 +39,18 @@ def test_bounds(spark, data_root, scale):
 def test_empty_table_gives_no_median_row(spark):
     empty = spark.createDataFrame([], "sales_amount long")
     assert approx.approx_median_sales_amount(empty).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_customers_of_every_period_are_close(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    bought = {(r[0], r[1].replace(day=1)) for r in read_sales(spark, folder).select("customer_key", "order_date").dropna().distinct().collect()}
+    months = {m: {c for c, n in bought if n == m} for m in {m for _, m in bought}}
+    got = jobs.approx_customers_by_period(spark, folder).collect()
+    span = (max(months).year - min(months).year) * 12 + max(months).month - min(months).month + 1
+    assert len(got) == len({(r[0], r[1]) for r in got}) == span * (span + 1) // 2
+    errors = []
+    for r in got:
+        exact = len(set().union(*(c for m, c in months.items() if r.first_month <= m <= r.last_month)))
+        errors.append(0 if abs(r.customers - exact) <= 2 else abs(r.customers - exact) / max(exact, 1))
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -16,6 +16,7 @@ def test_most_jobs_have_reference_sql():
     assert set(missing) <= {
         "approx_business_volume",
         "approx_customers_by_country",
+        "approx_customers_by_period",
         "approx_median_sales_amount",
         "catalog_columns",
         "customer_repurchase_scores",
