@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,8 @@ from starlens.operators.ordering import materialize
 LENGTH = 4096
 END = 2
 VOCABULARY = "word_bpe_49k.json"
-_MOST_PIECES = 2_000_000
+_MOST_PIECES = 1_000_000
+_LONG_PIECE = 256
 _PIECES = byte_table(b" \n")
 
 
@@ -68,6 +70,8 @@ class Encoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids together, each row closed by ``end``, and the number of ids of each row."""
         found = words(data, offsets, _PIECES)
+        for i in np.flatnonzero(found.end - found.start > _LONG_PIECE):  # only these can be made to share a word hash
+            found.hash[i] = int.from_bytes(blake2b(data[found.start[i] : found.end[i]].tobytes(), digest_size=8).digest())
         codes, first, piece = np.unique(found.hash, return_index=True, return_inverse=True)
         if len(self._codes) > _MOST_PIECES:
             self._forget()
