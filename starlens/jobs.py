@@ -13,7 +13,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import anomalies, approx, baskets, cohorts, costing, cube, daily, forecast, integrity, magnitude, performance, persons, profile, ranking, reports, segments, shares, trends
+from starlens.plans import anomalies, approx, baskets, causes, cohorts, costing, cube, daily, forecast, integrity, magnitude, performance, persons, profile, ranking, recommendations, reports, segments, sequences, shares, trends
 from starlens.session import shared_dir
 from starlens.sources import exports, warehouse
 from starlens.sources.star import read_customers, read_products, read_sales, read_star, read_table
@@ -444,6 +444,18 @@ def products_bought_together(spark, folder):
     return baskets.products_bought_together(_f(spark, folder))
 
 
+def purchase_sequences(spark, folder):
+    return sequences.purchase_sequences(_f(spark, folder), _p(spark, folder))
+
+
+def product_recommendations(spark, folder):
+    return recommendations.product_recommendations(_f(spark, folder))
+
+
+def revenue_change_causes(spark, folder):
+    return causes.revenue_change_causes(_f(spark, folder), _p(spark, folder))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales with every subtotal, published as ``marts.sales_cube``."""
     return warehouse.publish_table(cube.sales_cube(_f(spark, folder), _c(spark, folder), _p(spark, folder)), "sales_cube")

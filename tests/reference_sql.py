@@ -19,6 +19,7 @@ SQL_MODULES = [
     "starlens.plans.integrity",
     "starlens.plans.anomalies",
     "starlens.plans.baskets",
+    "starlens.plans.causes",
     "starlens.plans.cohorts",
     "starlens.plans.costing",
     "starlens.plans.cube",

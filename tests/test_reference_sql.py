@@ -7,8 +7,8 @@ from tests.compare import assert_same, data_dir
 from tests.reference_sql import job_names, reference_sql
 
 SQL = reference_sql()
-# Sample standard deviations depend on summation order; compare them rounded.
-FLOAT_DIGITS = {"measure_statistics": 6}
+# Sums of fractions depend on summation order; compare them rounded.
+FLOAT_DIGITS = {"measure_statistics": 6, "revenue_change_causes": 4}
 
 
 def test_most_jobs_have_reference_sql():
@@ -20,6 +20,8 @@ def test_most_jobs_have_reference_sql():
         "approx_median_sales_amount",
         "catalog_columns",
         "customer_repurchase_scores",
+        "product_recommendations",
+        "purchase_sequences",
         "resolve_duplicate_customers",
         "revenue_forecast",
     }
