@@ -28,6 +28,11 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents that were labelled readable but toxic."""
+    return read_table(spark, folder, "labels").where("quality = 1 and toxic = 1").select("doc_id")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -73,7 +78,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under its language's model and whether to keep it."""
-    return quality.judge_quality(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+    return quality.judge_quality(read_table(spark, folder, "documents"), trusted_documents(spark, folder), toxic_documents(spark, folder))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
