@@ -50,13 +50,19 @@ def judge(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: str
     ).withColumn("rule_short", F.substring("rule_digest", 1, 8))
 
     labels, steps = F.split("host", r"\."), F.split("path", "/")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # No rule fits a host suffix or folder deeper than the deepest rule, so long URLs cost no more than short ones.
+    deepest = rules.select("host", "path", "verdict").dropna().agg(F.max(F.size(labels)).alias("most_labels"), F.max(F.size(steps)).alias("most_steps"))
+    suffixes = F.transform(
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - F.col("most_labels") + 1), F.size(labels)),
+        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
+    )
     folders = F.transform(
-        F.sequence(F.lit(0), F.size(steps) - 1),
+        F.sequence(F.lit(0), F.least(F.size(steps), F.col("most_steps")) - 1),
         lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(steps, 1, F.greatest(i, F.lit(1))), "/"), F.lit("/"))),
     )
     expressions = (
         pages.select("host", "path").distinct()
+        .crossJoin(F.broadcast(deepest.where("most_labels IS NOT NULL")))
         .select("host", "path", F.explode(suffixes).alias("suffix"), folders.alias("folders"))
         .select("host", "path", "suffix", F.explode("folders").alias("folder"))
         .select("host", "path", _digest(F.col("suffix"), F.col("folder")).alias("digest"))
