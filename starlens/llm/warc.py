@@ -31,6 +31,7 @@ from starlens.operators.joins import stored_small
 from starlens.operators.ordering import materialize
 
 RANGE_BYTES = 32 << 20
+RANGES_PER_TASK = 8
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GAP = b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
@@ -148,8 +149,11 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "length").where("length > 0")
     low = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.select("path", "length", low.alias("low")).select("path", "low", F.least("length", F.col("low") + range_bytes).alias("high"))
-    ranges = ranges.repartition("path", "low")
-    jumps = materialize(ranges.mapInArrow(_links, "path string, place long, next long"))
+    ranges = materialize(ranges)
+    # A range is one tiny row, so Spark would merge them all into one task unless told their number.
+    pieces = ranges.count()
+    tasks = max(1, pieces // RANGES_PER_TASK, min(pieces, spark.sparkContext.defaultParallelism))
+    jumps = materialize(ranges.repartition(tasks, "path", "low").mapInArrow(_links, "path string, place long, next long"))
     entries = files.select("path", F.lit(0).cast("long").alias("place"))
     count = 0
     while (now := (entries := materialize(entries)).count()) > count:
@@ -175,7 +179,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     arrow_schema = pa.schema(fields + [("payload", pa.binary())] * payloads)
     schema = "path string, place long, record_type string, record_id string, refers_to string, url string, payload_bytes long, payload_digest string"
     starts = entries.withColumn("low", F.col("place") - F.col("place") % range_bytes).join(ranges, ["path", "low"])
-    return starts.select("path", "place", "high").mapInArrow(walk, schema + ", payload binary" * payloads)
+    return starts.repartition(tasks, "path", "low").select("path", "place", "high").mapInArrow(walk, schema + ", payload binary" * payloads)
 
 
 def _record(archive: _Archive, path: str, place: int, head: bytes, block: int, after: int, payloads: bool) -> dict:
