@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from starlens import jobs
-from starlens.plans.sequences import purchase_sequences
+from starlens.plans.sequences import _followers, purchase_sequences
 from tests.compare import data_dir, duckdb_rows
 
 LINES_SQL = """
@@ -68,3 +68,10 @@ def test_random_histories(spark):
     products = spark.createDataFrame([(i, "XYZ"[i]) for i in range(3)], "product_key long, category string")
     result = purchase_sequences(spark.createDataFrame(list(lines), "customer_key long, product_key long, order_date date"), products)
     assert rows(result) == followed([(c, "XYZ"[p], d) for c, p, d in lines])
+
+
+def test_followers_are_counted_in_place(spark):
+    """However many customers follow a sequence, a task gives one row for it."""
+    history = spark.createDataFrame([([2 * day + day % 2 for day in range(9)],)] * 500, "purchases array<long>").coalesce(1)
+    counts = history.mapInArrow(_followers({(0, 1): [0], (1,): [0, 1]}, kinds=2, within=1), "sequence array<int>, customers long").collect()
+    assert {tuple(r.sequence): r.customers for r in counts} == {(0, 1, 0): 500, (1, 0): 500} and len(counts) == 2
