@@ -27,7 +27,8 @@ from starlens.functions import (
     resolve_as_of,
 )
 from starlens.functions.bands import AGE_DECADES, AGE_OLDEST, AGE_YOUNGEST_BELOW, age_group
-from starlens.operators import tiles, with_customers, with_products
+from starlens.operators import tiles, with_products
+from starlens.operators.joins import stored_small
 from starlens.plans import sqltext as q
 from starlens.plans.segments import spending_segment
 
@@ -47,6 +48,31 @@ CUSTOMER_REPORT_KEYS = [
 ]
 
 
+def _customer_histories(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, products, sums and first and last dates by ``dim_customer_key``, which is NULL for lines without a customer.
+
+    Orders and products are grouped apart and beside the bare key, so that a task holds
+    short rows however many lines there are. Only the few keys that no customer has are
+    looked up for each line.
+    """
+    unknown = lines.select("customer_key").distinct().join(customers, "customer_key", "left_anti")
+    unknown = stored_small(unknown.select("customer_key", F.lit(True).alias("unknown")))
+    lines = lines.join(unknown, "customer_key", "left").withColumn("dim_customer_key", F.when(F.col("unknown").isNull(), F.col("customer_key")))
+    orders = lines.groupBy("dim_customer_key", "order_number").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("revenue"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    totals = orders.groupBy("dim_customer_key").agg(
+        F.count("order_number").alias("total_orders"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("revenue").alias("lifetime_revenue"),
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
+    )
+    products = lines.select("dim_customer_key", "product_key").distinct()
+    products = products.groupBy(F.col("dim_customer_key").alias("buyer")).agg(F.count("product_key").alias("total_products"))
+    return totals.join(products, F.col("dim_customer_key").eqNullSafe(F.col("buyer")))
+
+
 def report_customers(sales: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """One row per customer with dated sales: demographics, history, recency, value KPIs, segment.
 
@@ -54,18 +80,14 @@ def report_customers(sales: DataFrame, customers: DataFrame, as_of=None) -> Data
     customer form one row whose customer columns are NULL.
     """
     as_of_col = resolve_as_of(as_of)
-    keys = ["dim_customer_key", *CUSTOMER_REPORT_KEYS]
+    people = customers.groupBy("customer_key", *CUSTOMER_REPORT_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    history = _customer_histories(sales.where(F.col("order_date").isNotNull()), customers)
+    # A repeated customer row repeats the lines.
+    copies = F.coalesce("copies", F.lit(1))
     summary = (
-        with_customers(sales.where(F.col("order_date").isNotNull()), customers, columns=CUSTOMER_REPORT_KEYS)
-        .groupBy(*keys)
-        .agg(
-            F.countDistinct("order_number").alias("total_orders"),
-            F.countDistinct("product_key").alias("total_products"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("lifetime_revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+        history.join(people, F.col("dim_customer_key") == F.col("customer_key"), "left")
+        .withColumn("total_quantity", F.col("total_quantity") * copies)
+        .withColumn("lifetime_revenue", F.col("lifetime_revenue") * copies)
         .withColumn("customer_lifespan_months", month_diff("first_order_date", "last_order_date"))
         .withColumn("age", completed_age("birthdate", as_of_col))
     )
