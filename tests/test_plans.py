@@ -29,7 +29,7 @@ def test_global_orders_are_partitioned(spark, data_root):
         assert "_order_bucket" in text
 
 
-@pytest.mark.parametrize("name", ["report_customers"])
+@pytest.mark.parametrize("name", ["report_customers", "report_customers_at"])
 def test_customer_report_counts_orders_and_products_apart(spark, data_root, name):
     """Counted together, each line is held several times in one task, beside all of its customer's columns."""
     assert "Expand" not in plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
