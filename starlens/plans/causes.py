@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _exact_sum(value: Column) -> Column:
+    """The sum of doubles, the same in any order: whole parts and fractions are summed as integers."""
+    whole = F.floor(value)
+    return F.sum(whole) + F.sum(F.floor((value - whole) * 2**40)) / 2**40
+
+
 def revenue_change_causes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's yearly change in revenue, split into new and dropped products, volume and price.
 
@@ -41,8 +47,8 @@ def revenue_change_causes(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.sum(previous).alias("previous_revenue"),
             F.sum(F.when(new, revenue).otherwise(0)).alias("new_products"),
             F.sum(F.when(dropped, -previous).otherwise(0)).alias("dropped_products"),
-            F.sum(volume).alias("volume_effect"),
-            F.sum(F.when(kept, revenue - previous - volume).otherwise(0.0)).alias("price_effect"),
+            _exact_sum(volume).alias("volume_effect"),
+            (F.sum(F.when(kept, revenue - previous).otherwise(0)) - _exact_sum(volume)).alias("price_effect"),
             F.sum(revenue).alias("revenue"),
         )
     )
@@ -70,8 +76,8 @@ sides AS (
 SELECT category, CAST(order_year AS INTEGER) AS order_year, CAST(sum(previous) AS BIGINT) AS previous_revenue,
        CAST(coalesce(sum(revenue) FILTER (WHERE before IS NULL), 0) AS BIGINT) AS new_products,
        CAST(coalesce(-sum(previous) FILTER (WHERE now IS NULL), 0) AS BIGINT) AS dropped_products,
-       sum(volume) AS volume_effect,
-       coalesce(sum(revenue - previous - volume) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL), 0) AS price_effect,
+       sum(CAST(floor(volume) AS BIGINT)) + sum(CAST(floor((volume - floor(volume)) * 1099511627776) AS BIGINT)) / 1099511627776 AS volume_effect,
+       coalesce(sum(revenue - previous) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL), 0) - volume_effect AS price_effect,
        CAST(sum(revenue) AS BIGINT) AS revenue
 FROM sides GROUP BY 1, 2
 """

@@ -211,7 +211,9 @@ class SalesFeedSink:
         """Give out the days that closed since the batch before, and list lines that came after their day closed."""
         before = _read_parts(spark, self.path("clock"), CLOCK_SCHEMA).where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
         latest = batch.agg(F.max("arrived_at")).first()[0]
-        clock = max(t for t in (before, latest) if t is not None)
+        clock = max((t for t in (before, latest) if t is not None), default=None)
+        if clock is None:  # no line has ever arrived
+            return
         in_time = F.col("arrived_at") < F.date_add("order_date", self.wait_days).cast("timestamp_ntz")
         dated = accepted.where(F.col("order_date").isNotNull())
         self._write(dated.where(~in_time).select("file_name", "line_no", "order_date", "arrived_at"), "late", batch_id)
