@@ -38,7 +38,6 @@ FEW = 32
 CONTEXT_WORDS = 64
 INSIDE_WORDS = 20
 MOST_CHANGED = 3
-MOST_SENT = 20_000
 
 
 def keys_for(size: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -103,11 +102,11 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         keyed = np.flatnonzero(rank < np.where(known, 1, keys_for(size, similarity))[of])
         at, leads = of[keyed], rank[keyed] == 0
         key = np.where(known[at], tx.mix(content[at] + at.astype(np.uint64)), own[keyed])
-        numbers = (key.view(np.int64), content.view(np.int64)[at], (w.start[first] - offsets[row])[at], (stop - offsets[row])[at], (last - first)[at])
+        numbers = (key.view(np.int64), (w.start[first] - offsets[row])[at], (stop - offsets[row])[at])
         key, *numbers = (pa.array(c.astype(np.int64)) for c in numbers)
         yield pa.RecordBatch.from_arrays(
             [key, batch.column("doc_id").take(pa.array(row[at])), *numbers, pa.array(copied[at] & leads), pa.array(known[at]), sets.take(pa.array(at))],
-            ["key", "doc_id", "content", "start", "stop", "words", "copied", "known", "grams"],
+            ["key", "doc_id", "start", "stop", "copied", "known", "grams"],
         )
 
 
@@ -147,9 +146,18 @@ def _links(group: dict[bytes, int], similarity: float) -> Iterator[tuple[int, in
             parts = [*apart, joined]
 
 
+def _first(grams: pa.Array) -> np.ndarray:
+    """The first shingle of each set."""
+    _, offsets, data = grams.cast(pa.large_binary()).buffers()
+    return np.frombuffer(data, "<u4")[np.frombuffer(offsets, np.int64)[grams.offset : grams.offset + len(grams)] // 4]
+
+
 def _collisions(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and content: the paragraphs that collide, and links of different contents."""
-    names = ["content", "start", "stop", "words"]
+    """From rows sorted by key and content: the paragraphs that collide, and links of different contents.
+
+    Copies meet at their first key already, so at others a paragraph counts only beside a different one.
+    """
+    names = ["content", "start", "stop"]
 
     def found(members: pa.RecordBatch, links: list[tuple[int, int]]) -> pa.RecordBatch:
         none, pairs = pa.nulls(len(links), pa.int64()), np.array(links, np.int64).reshape(-1, 2)
@@ -166,12 +174,14 @@ def _collisions(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         held = batch.slice(batch.num_rows - 1)
         key, content = (batch.column(c).to_numpy() for c in ("key", "content"))
         known, copied = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("known", "copied"))
+        lead = _first(batch.column("grams")) == key.view(np.uint64) >> np.uint64(32)
         same = (key[1:] == key[:-1]) & ~known[1:] & ~known[:-1]
+        differs = same & (content[1:] != content[:-1])
         meets = copied | known
-        meets[1:] |= same
-        meets[:-1] |= same
+        meets[1:] |= differs | same & lead[1:]
+        meets[:-1] |= differs | same & lead[:-1]
         links, grams = [], batch.column("grams")
-        for i in (np.flatnonzero(same & (content[1:] != content[:-1])) + 1).tolist():
+        for i in (np.flatnonzero(differs) + 1).tolist():
             if opened != key[i]:
                 links += _links(group, similarity)
                 opened, group = key[i], {grams[i - 1].as_py(): int(content[i - 1])}
@@ -289,14 +299,15 @@ def repeated_passages(
     rows that repeat an id count as one document. An empty table gives no rows.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    schema = "content long, start long, stop long, words long"
+    schema = "start long, stop long"
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.mapInArrow(lambda b: _paragraphs(b, similarity), f"key long, doc_id {id_type}, {schema}, copied boolean, known boolean, grams binary")
-    rows = rows.repartition("key").sortWithinPartitions("key", "content")
-    met = materialize(rows.mapInArrow(lambda b: _collisions(b, similarity), f"doc_id {id_type}, {schema}, similar_to long"))
+    # Contents are told apart by a hash that is not moved, as it follows from the shingles.
+    rows = rows.repartition("key").withColumn("content", F.xxhash64("grams")).sortWithinPartitions("key", "content")
+    met = materialize(rows.mapInArrow(lambda b: _collisions(b, similarity), f"doc_id {id_type}, content long, {schema}, similar_to long"))
     roots = components(met.where("similar_to is not null").select("content", "similar_to"))
     members = met.where("similar_to is null").join(roots, F.col("content") == F.col("node"), "left").select(
-        "doc_id", "start", "stop", "words", F.coalesce("root", "content").alias("root"))
+        "doc_id", "start", "stop", F.coalesce("root", "content").alias("root"))
     kept = members.groupBy("root").agg(F.min(F.struct("doc_id", "start", "stop")).alias("kept"), F.max("doc_id").alias("last")).where("last > kept.doc_id").drop("last")
     removed = members.join(kept, "root").where("doc_id > kept.doc_id").groupBy("doc_id", "start", "stop").agg(F.min("kept").alias("kept"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
@@ -308,10 +319,11 @@ def repeated_passages(
     beside = ["kept_doc", "at", "after"]
     places = edges.select(*beside).distinct().groupBy(F.col("kept_doc").alias("doc_id")).agg(F.collect_list(F.struct("at", "after")).alias("places"))
     contexts = docs.join(stored_small(places), "doc_id").mapInArrow(_contexts, f"kept_doc {id_type}, at long, after boolean, near binary")
-    edges = edges.join(stored_small(contexts.groupBy(*beside).agg(F.min("near").alias("near")), MOST_SENT), beside)
+    copying = docs.join(stored_small(edges.select("doc_id").distinct()), "doc_id", "left_semi")  # no other texts are shuffled
+    edges = edges.join(contexts.groupBy(*beside).agg(F.min("near").alias("near")), beside)
     edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "kept_in", "after", "near")).alias("edges"))
     spans = f"array<struct<start: bigint, stop: bigint, kept_in: {id_type}>>"
-    found = docs.join(stored_small(edges, MOST_SENT), "doc_id").mapInArrow(lambda b: _extended(b, min_words), f"doc_id {id_type}, removed_words long, spans {spans}")
+    found = copying.join(edges, "doc_id").mapInArrow(lambda b: _extended(b, min_words), f"doc_id {id_type}, removed_words long, spans {spans}")
     return found.dropDuplicates(["doc_id"])
 
 

@@ -225,6 +225,17 @@ def test_all_similar_paragraphs_of_a_common_phrase_are_linked():
     assert len(pairs) == 150 and {frozenset((r["content"], r["similar_to"])) for r in found} == pairs
 
 
+def test_copied_paragraphs_meet_once():
+    sets = {1: [5, 6, 7], 2: [5, 6, 7], 3: [5, 6, 8]}
+    rows = [(g << 32, 10 + sets[i][2], i, np.array(sets[i], "<u4").tobytes()) for g in (5, 6) for i in sets]
+    columns = dict(zip(("key", "content", "doc_id"), map(list, zip(*rows)))) | {c: [0] * len(rows) for c in ("start", "stop", "words")}
+    columns |= {c: [False] * len(rows) for c in ("copied", "known")} | {"grams": pa.array([r[3] for r in rows], pa.binary())}
+    for second in (6, 4):  # with and without the different paragraph
+        table = pa.table(columns).take([0, 1, 2, 3, 4, 5] if second == 6 else [0, 1, 3, 4])
+        found = [r["doc_id"] for b in passages._collisions(iter(table.to_batches()), 0.8) for r in b.to_pylist() if r["similar_to"] is None]
+        assert sorted(found) == ([1, 2, 2, 3, 3] if second == 6 else [1, 2])
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs, texts, empty):
     item = prose(500, 30).split()
     leak = " ".join([*prose(501, 40).split(), *item[15:], "between", *item[:15], "after"])
