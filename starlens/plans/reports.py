@@ -36,6 +36,9 @@ from starlens.plans.segments import spending_segment
 REPORT_AGE_YOUNGEST = "Under 50"
 REPORT_AGE_UNKNOWN = "n/a"
 
+# Order lines that one task groups at most, on average.
+LINES_A_TASK = 500_000
+
 CUSTOMER_REPORT_KEYS = [
     "customer_number",
     "first_name",
@@ -51,14 +54,15 @@ CUSTOMER_REPORT_KEYS = [
 def _customer_histories(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, products, sums and first and last dates by ``dim_customer_key``, which is NULL for lines without a customer.
 
-    Orders and products are grouped apart and beside the bare key, so that a task holds
-    short rows however many lines there are. Only the few keys that no customer has are
-    looked up for each line.
+    Orders and products are grouped apart and beside the bare key, by more tasks the more
+    lines there are, so that a task holds few and short rows. Only the few keys that no
+    customer has are looked up for each line.
     """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_A_TASK + 1)
     unknown = lines.select("customer_key").distinct().join(customers, "customer_key", "left_anti")
     unknown = stored_small(unknown.select("customer_key", F.lit(True).alias("unknown")))
     lines = lines.join(unknown, "customer_key", "left").withColumn("dim_customer_key", F.when(F.col("unknown").isNull(), F.col("customer_key")))
-    orders = lines.groupBy("dim_customer_key", "order_number").agg(
+    orders = lines.repartition(tasks, "dim_customer_key", "order_number").groupBy("dim_customer_key", "order_number").agg(
         F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("revenue"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
     )
     totals = orders.groupBy("dim_customer_key").agg(
@@ -68,7 +72,7 @@ def _customer_histories(lines: DataFrame, customers: DataFrame) -> DataFrame:
         F.min("first").alias("first_order_date"),
         F.max("last").alias("last_order_date"),
     )
-    products = lines.select("dim_customer_key", "product_key").distinct()
+    products = lines.select("dim_customer_key", "product_key").repartition(tasks, "dim_customer_key", "product_key").distinct()
     products = products.groupBy(F.col("dim_customer_key").alias("buyer")).agg(F.count("product_key").alias("total_products"))
     return totals.join(products, F.col("dim_customer_key").eqNullSafe(F.col("buyer")))
 

@@ -1,8 +1,11 @@
 """Physical plans: no Python in the hot path, pruned scans, distributed ordering."""
 
+import re
+
 import pytest
 
 from starlens import jobs
+from starlens.plans import reports
 
 
 def plan(df):
@@ -33,3 +36,11 @@ def test_global_orders_are_partitioned(spark, data_root):
 def test_customer_report_counts_orders_and_products_apart(spark, data_root, name):
     """Counted together, each line is held several times in one task, beside all of its customer's columns."""
     assert "Expand" not in plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+
+
+def test_customer_report_takes_more_tasks_for_more_lines(spark, data_root, monkeypatch):
+    """With a fixed number of tasks, the groups that one holds would grow with the table."""
+    monkeypatch.setattr(reports, "LINES_A_TASK", 500)
+    dated = spark.read.parquet(f"{data_root}/sf0.01/fact_sales.parquet").where("order_date <= '2022-12-31'").count()
+    text = plan(jobs.report_customers_at(spark, f"{data_root}/sf0.01"))
+    assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", text)) == {str(dated // 500 + 1)}
