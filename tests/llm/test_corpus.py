@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -250,10 +251,48 @@ def test_tiles_take_the_longest_run_first():
     assert decontamination.tiles([1, 2, 3, 4, 5, 6], [4, 5, 6, 0, 1, 2, 3, 4], 2) == [(0, 4, 4), (4, 1, 2)]
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.3, quality.SYMBOLS**3)
-    p = np.exp(quality.log_probabilities(counts).astype(float)).reshape(-1, quality.SYMBOLS)
-    assert np.allclose(p.sum(1), 1, atol=1e-4) and (p > 0).all()
+def test_probabilities_sum_to_one(spark):
+    letters = [ord(c) for c in "ab \u0436\u4e2d\uff01"]  # the last is in no trusted text
+    counts = np.random.default_rng(1).poisson(0.3, (len(letters),) * quality.ORDER)
+    rows = []
+    for at, n in np.ndenumerate(counts):
+        code = sum(letters[i] << quality.UNIT * (quality.ORDER - 1 - k) for k, i in enumerate(at))
+        rows.append(("xx", code - (code >> 63 << 64), 0 if len(letters) - 1 in at else int(n)))
+    found = quality.log_probabilities(spark.createDataFrame(rows, "lang string, gram long, n long")).toPandas()
+    p = np.exp(found["log"].astype(float))
+    assert len(found) == len(rows) and (p > 0).all()
+    assert np.allclose(p.groupby(found["gram"] // 2**quality.UNIT).sum(), 1, atol=1e-4)
+
+
+def test_letters_of_any_script_count(spark):
+    """Text of shuffled letters is rejected in Cyrillic as in Latin script; repeated rows keep a score each."""
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "".join(chr(0x430 + i) for i in range(26)))
+    shuffled = lambda text, i: "".join(random.Random(i).sample(text, len(text)))
+    good = {i: prose(i, 100).lower().translate(cyrillic) for i in range(60)}
+    texts = good | {100 + i: " ".join(shuffled(w, i) for w in prose(100 + i, 100).lower().translate(cyrillic).split()) for i in range(10)}
+    table = spark.createDataFrame([*texts.items(), (101, texts[101]), (200, "\U0001f600"), (None, good[1])], "doc_id long, text string").selectExpr("*", "'ru' AS lang")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id long")
+    rows = quality.judge_quality(table.repartition(3), trusted).collect()
+    assert sorted(r.doc_id for r in rows if not r.keep) == sorted([*range(100, 110), 101]) and len(rows) == 73
+    assert {r.perplexity for r in rows if r.doc_id == 200} == {None}
+
+
+def test_perplexity_is_the_mean_over_a_texts_characters(spark, docs, texts):
+    def grams(text):
+        units = np.frombuffer((text or "").encode("utf-16-le"), "<u2").tolist()
+        codes = [sum(u << 16 * (3 - k) for k, u in enumerate(units[i : i + 4])) for i in range(len(units) - 3)]
+        return [code - (code >> 63 << 64) for code in codes]
+
+    texts = {i: t for i, t in texts.items() if i % 9} | {40: "na \U0001f600 \uff01\uff01\uff01\uff01 na na"}
+    uses = Counter(g for i in range(1, 9) for g in grams(texts[i])) 
+    rows = [("xx", g, uses[g]) for g in {g for t in texts.values() for g in grams(t)}]
+    logs = {r.gram: r.log for r in quality.log_probabilities(spark.createDataFrame(rows, "lang string, gram long, n long")).collect()}
+    table = docs.where("lang = 'xx'").select("doc_id", "lang", "text").union(spark.createDataFrame([(40, "xx", texts[40])], "doc_id long, lang string, text string"))
+    got = {r.doc_id: r.perplexity for r in quality.perplexity(table, spark.range(1, 9).toDF("doc_id")).collect()}
+    assert got.keys() == texts.keys()
+    for i, text in texts.items():
+        expected = [logs[g] for g in grams(text)]
+        assert got[i] == (pytest.approx(np.exp(-np.mean(expected)), rel=1e-5) if expected else None), i
 
 
 def test_held_out_junk_is_rejected(spark, docs, empty):
