@@ -42,7 +42,7 @@ TOXIC_RATIO = 20
 CLEAN_QUANTILE = 0.995
 
 UNIT = 16  # bits of a character in an n-gram
-FILED_BYTES = 1 << 21
+FILED_BYTES = 1 << 20
 SHARDS = 31
 SHARD_GRAMS = 200_000
 
