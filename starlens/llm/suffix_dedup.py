@@ -181,6 +181,13 @@ def _possible(held: list[tuple[bytes, object, int, int]], length: int) -> list[t
     return parts
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values; by way of numpy where that gives the same ones, which is much faster."""
+    if column.null_count == 0 and (pa.types.is_integer(column.type) or pa.types.is_binary(column.type)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """From fragments sorted by key, content and document: the bytes that earlier documents have."""
     key = content = None
@@ -188,14 +195,22 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     out: tuple[list, list, list] = ([], [], [])
 
     def finish() -> None:
-        if len(held) > 1 and (found := _possible(held, length)):
-            for i, first, last in _covered([h[:2] for h in found], length):
-                for column, value in zip(out, (found[i][1], found[i][2] + first, found[i][2] + last + length)):
-                    column.append(value)
+        if len(held) > 1:
+            parts: list[tuple[bytes, object, int, int]] = []  # as in ``held``, after what surrounds them was cut off
+            for part in sorted(_possible(held, length), key=itemgetter(0, 1)):
+                if parts and part[0] == parts[-1][0] and part[1] != parts[-1][1]:
+                    for column, value in zip(out, (part[1], part[2], part[2] + len(part[0]))):
+                        column.append(value)
+                else:
+                    parts.append(part)
+            if len(parts) > 1:
+                for i, first, last in _covered([part[:2] for part in parts], length):
+                    for column, value in zip(out, (parts[i][1], parts[i][2] + first, parts[i][2] + last + length)):
+                        column.append(value)
         held.clear()
 
     for batch in batches:
-        for k, doc, begin, mark, fragment in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "begin", "mark", "fragment"))):
+        for k, doc, begin, mark, fragment in zip(*(_values(batch.column(c)) for c in ("key", "doc_id", "begin", "mark", "fragment"))):
             if k != key:
                 finish()
                 key, content = k, None
@@ -217,16 +232,20 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's spans in order, those that touch or overlap as one."""
     for batch in batches:
-        runs = []
-        for spans in batch.column("spans").to_pylist():
-            merged: list[dict[str, int]] = []
-            for span in sorted(spans, key=itemgetter("begin")):
-                if merged and span["begin"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-                else:
-                    merged.append(span)
-            runs.append(merged)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(runs, batch.column("spans").type)], ["doc_id", "spans"])
+        lists = batch.column("spans")
+        spans = lists.flatten()
+        begin, stop = (spans.field(i).to_numpy() for i in range(2))
+        row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        order = np.lexsort((begin, row))
+        row = row[order]
+        shift = row * (stop.max(initial=0) + 1)  # sets the documents apart on one line
+        begin, reach = begin[order] + shift, np.maximum.accumulate(stop[order] + shift)
+        opens = np.ones(len(row), bool)
+        opens[1:] = begin[1:] > reach[:-1]
+        closes = np.append(opens[1:], True)[: len(row)]
+        merged = pa.StructArray.from_arrays([pa.array((begin - shift)[opens]), pa.array((reach - shift)[closes])], fields=list(spans.type))
+        offsets = np.append(0, np.cumsum(np.bincount(row[opens], minlength=len(lists)))).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), merged, type=lists.type)], ["doc_id", "spans"])
 
 
 def _spans(out: tuple[list, list, list], id_type: pa.DataType) -> pa.RecordBatch:

@@ -126,6 +126,20 @@ def test_repeated_bytes_match_brute_force(docs, texts, empty):
     assert suffix_dedup.without_repeats(empty).isEmpty()
 
 
+def test_copies_within_different_surroundings_are_sorted_once(monkeypatch):
+    """Three documents share 61 bytes and go on differently; a fourth shares only the last 55 of these."""
+    rng = random.Random(3)
+    passage = bytes(rng.sample(range(32, 127), 61))
+    fragments = sorted([(passage + bytes([c]) * 15, doc) for c, doc in ((b"a"[0], 3), (b"b"[0], 1), (b"c"[0], 2))] + [(b"######" + passage[6:] + b"d" * 15, 4)])
+    columns = {"key": [5] * 4, "doc_id": [doc for _, doc in fragments], "begin": [100] * 4, "mark": [26] * 4, "fragment": [f for f, _ in fragments]}
+    sorted_bytes = []
+    covered = suffix_dedup._covered
+    monkeypatch.setattr(suffix_dedup, "_covered", lambda parts, length: sorted_bytes.append([c for c, _ in parts]) or covered(parts, length))
+    spans = pa.Table.from_batches(suffix_dedup._match(iter([pa.RecordBatch.from_pydict(columns)]), 50)).to_pylist()
+    assert sorted((s["doc_id"], s["begin"], s["stop"]) for s in spans) == [(2, 100, 161), (3, 100, 161), (4, 106, 161)]
+    assert len(sorted_bytes) == 1 and sorted_bytes[0].count(passage) == 1 and len(sorted_bytes[0]) == 2
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 
