sales_cube: move order lines once, with numbers for names

Symptom: sales_cube shuffled 329 MB for a 0.04 GB input of 4 million order lines.
Evidence: Lines were grouped by customer, order, month and category before the customer join, which merged 4.0 into 3.3 million rows and so moved nearly all of them twice (89 and 91 MB). Country and category names were then repeated in every set of an order's or customer's cells (90 and 46 MB).
Fix: Join the lines to customers directly and carry a number for each country and category until the cube is finished. Each level's cells are made distinct alone, which needs fewer comparisons.
Effect: at 1 GB of input CPU 1888 -> 993 s, shuffle 2.69 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 480 -> 145 MB; at 6 GB of input CPU 8801 -> 4530 s, shuffle 20.92 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.83 GB, longest task 114 -> 71 s, peak JVM execution memory of a task 739 -> 508 MB; with hot keys, at 1 GB of input CPU 1455 -> 780 s, shuffle 2.58 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 46 -> 23 s, peak JVM execution memory of a task 480 -> 145 MB.

@@ -4,6 +4,7 @@ Distinct orders and customers can't be added up from finer rows. So each order
 (and each customer) is gathered once with the few combinations it occurs in,
 names every cell of the cube that these fall into, and counts once in each. What
 is shuffled after that is one row per cell and task, not one per line and level.
+Until then, countries and categories are numbers, which take less room than names.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions import month_start
-from starlens.operators.joins import with_customers, with_products
+from starlens.operators.joins import stored_small, with_customers, with_products
 from starlens.operators.ordering import materialize
 
 DIMENSIONS = ["order_month", "country", "category"]
+LEVELS = range(8)
 
 
 def _one_value(dimension: DataFrame, key: str, value: str) -> DataFrame:
@@ -23,27 +25,37 @@ def _one_value(dimension: DataFrame, key: str, value: str) -> DataFrame:
     return dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
 
 
-def _cells(month: Column, country: Column, category: Column) -> Column:
-    """The eight cells of one combination; ``level`` adds 4, 2 and 1 for months, countries and categories summed over."""
-    month_type, text = "date", "string"
-    return F.array(
-        *[
-            F.struct(
-                F.lit(level).alias("level"),
-                (F.lit(None).cast(month_type) if level & 4 else month).alias("order_month"),
-                (F.lit(None).cast(text) if level & 2 else country).alias("country"),
-                (F.lit(None).cast(text) if level & 1 else category).alias("category"),
-            )
-            for level in range(8)
-        ]
+def _numbered(dimension: DataFrame, value: str) -> DataFrame:
+    """A number for each different ``value`` of a dimension, a short list however many lines there are."""
+    names = dimension.select(value).where(F.col(value).isNotNull()).distinct()
+    return stored_small(names.select(value, F.monotonically_increasing_id().alias("number")))
+
+
+def _to_numbers(lines: DataFrame, names: DataFrame, value: str) -> DataFrame:
+    return lines.join(names, value, "left").withColumn(value, F.col("number")).drop("number")
+
+
+def _to_names(cells: DataFrame, names: DataFrame, value: str) -> DataFrame:
+    return cells.withColumnRenamed(value, "number").join(names, "number", "left").drop("number")
+
+
+def _cell(level: int, month: Column, country: Column, category: Column) -> Column:
+    """The cell of one combination on ``level``, which adds 4, 2 and 1 for months, countries and categories summed over."""
+    month_type, number = "date", "bigint"
+    return F.struct(
+        F.lit(level).alias("level"),
+        (F.lit(None).cast(month_type) if level & 4 else month).alias("order_month"),
+        (F.lit(None).cast(number) if level & 2 else country).alias("country"),
+        (F.lit(None).cast(number) if level & 1 else category).alias("category"),
     )
 
 
 def _counted(lines: DataFrame, entity: str, out: str) -> DataFrame:
     """How many different values of ``entity`` each cell has."""
     places = lines.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.collect_set(F.struct(*DIMENSIONS)).alias("places"))
-    cells = F.array_distinct(F.flatten(F.transform("places", lambda p: _cells(p.order_month, p.country, p.category))))
-    return places.select(F.inline(cells)).groupBy("level", *DIMENSIONS).agg(F.count(F.lit(1)).alias(out))
+    # Cells of different levels never equal each other, so each level is made distinct alone.
+    cells = [F.array_distinct(F.transform("places", lambda p: _cell(level, p.order_month, p.country, p.category))) for level in LEVELS]
+    return places.select(F.inline(F.concat(*cells))).groupBy("level", *DIMENSIONS).agg(F.count(F.lit(1)).alias(out))
 
 
 def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,22 +63,26 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     A column that is summed over is NULL; ``level`` tells that from a missing value.
     """
+    countries, categories = _numbered(customers, "country"), _numbered(products, "category")
     lines = with_products(sales, _one_value(products, "product_key", "category"), columns=["category"])
-    lines = lines.groupBy("customer_key", "order_number", month_start("order_date").alias("order_month"), "category").agg(
-        F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue")
-    )
+    lines = _to_numbers(lines, categories, "category")
+    # Lines are not added up before this join: that would move most of them once more.
+    lines = lines.select("order_number", "customer_key", month_start("order_date").alias("order_month"), "category", "quantity", "sales_amount")
     lines = with_customers(lines, _one_value(customers, "customer_key", "country"), columns=["country"])
-    lines = materialize(lines.select("order_number", "customer_key", *DIMENSIONS, "units", "revenue"))
-    sums = lines.groupBy(*DIMENSIONS).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    sums = sums.select("units", "revenue", F.inline(_cells(*map(F.col, DIMENSIONS))))
+    lines = _to_numbers(lines, countries, "country")
+    lines = materialize(lines.select("order_number", "customer_key", *DIMENSIONS, "quantity", "sales_amount"))
+    sums = lines.groupBy(*DIMENSIONS).agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue"))
+    sums = sums.select("units", "revenue", F.inline(F.array(*[_cell(level, *map(F.col, DIMENSIONS)) for level in LEVELS])))
     parts = sums.unionByName(_counted(lines, "order_number", "orders"), allowMissingColumns=True)
     parts = parts.unionByName(_counted(lines, "customer_key", "customers"), allowMissingColumns=True)
-    return parts.groupBy("level", *DIMENSIONS).agg(
+    cube = parts.groupBy("level", *DIMENSIONS).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
+    cube = _to_names(_to_names(cube, countries, "country"), categories, "category")
+    return cube.select("level", *DIMENSIONS, "orders", "customers", "units", "revenue")
 
 
 SALES_CUBE_SQL = """
