report_products: count orders and customers apart, beside the product key

Symptom: report_products spilled 3290 MB to disk over 40 million order lines and 200,000 products (6 cores, 3 GB heap, 128 MB splits).
Evidence: Both distinct counts were taken in one aggregate, which held every line up to three times in a task, each time beside all nine product columns: up to 766 MB in a task. All lines were also shuffled for the product join.
Fix: Sums, different orders and different customers are grouped apart by the bare product key, the last two in more tasks the more lines there are, and joined to the products afterwards. Customer reports share the code that finds keys without a dimension row; their plans are unchanged.
Effect: at 1 GB of input CPU 980 -> 338 s, shuffle 4.07 -> 0.87 GB, spill 0.94 -> 0.00 GB, read 0.35 -> 0.60 GB, longest task 63 -> 3 s, peak JVM execution memory of a task 1194 -> 134 MB; at 6 GB of input CPU 4694 -> 1143 s, shuffle 20.91 -> 5.23 GB, spill 5.49 -> 0.00 GB, read 2.06 -> 3.57 GB, longest task 112 -> 5 s, peak JVM execution memory of a task 1194 -> 403 MB; with hot keys, at 1 GB of input CPU 815 -> 355 s, shuffle 3.46 -> 0.82 GB, spill 0.82 -> 0.00 GB, read 0.34 -> 0.58 GB, longest task 52 -> 3 s, peak JVM execution memory of a task 1044 -> 134 MB.

@@ -51,17 +51,26 @@ CUSTOMER_REPORT_KEYS = [
 ]
 
 
+def _tasks(lines: DataFrame) -> int:
+    """How many tasks group ``lines``: more the more lines there are, so that each holds few."""
+    return max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_A_TASK + 1)
+
+
+def _with_known_key(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Add ``dim_<key>``: the line's key, or NULL if ``dimension`` lacks it. Only the few keys that it lacks are looked up for each line."""
+    unknown = lines.select(key).distinct().join(dimension, key, "left_anti")
+    unknown = stored_small(unknown.select(key, F.lit(True).alias("unknown")))
+    return lines.join(unknown, key, "left").withColumn(f"dim_{key}", F.when(F.col("unknown").isNull(), F.col(key)))
+
+
 def _customer_histories(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, products, sums and first and last dates by ``dim_customer_key``, which is NULL for lines without a customer.
 
     Orders and products are grouped apart and beside the bare key, by more tasks the more
-    lines there are, so that a task holds few and short rows. Only the few keys that no
-    customer has are looked up for each line.
+    lines there are, so that a task holds few and short rows.
     """
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_A_TASK + 1)
-    unknown = lines.select("customer_key").distinct().join(customers, "customer_key", "left_anti")
-    unknown = stored_small(unknown.select("customer_key", F.lit(True).alias("unknown")))
-    lines = lines.join(unknown, "customer_key", "left").withColumn("dim_customer_key", F.when(F.col("unknown").isNull(), F.col("customer_key")))
+    tasks = _tasks(lines)
+    lines = _with_known_key(lines, customers, "customer_key")
     orders = lines.repartition(tasks, "dim_customer_key", "order_number").groupBy("dim_customer_key", "order_number").agg(
         F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("revenue"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
     )
@@ -223,6 +232,30 @@ def _tile_label(tile: str, labels: tuple[str, str, str]):
     return F.when(F.col(tile) == 1, high).when(F.col(tile) == 2, medium).otherwise(low)
 
 
+def _product_histories(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, customers, sums and first and last dates by ``product_key``, which is NULL for lines without a product.
+
+    Orders and customers are counted apart and beside the bare key, so that a task holds few and short rows.
+    """
+    tasks = _tasks(lines)
+    lines = _with_known_key(lines, products, "product_key")
+
+    def different(column: str, out: str) -> DataFrame:
+        pairs = lines.select(F.col("dim_product_key").alias(f"{out}_key"), column).repartition(tasks, f"{out}_key", column).distinct()
+        return pairs.groupBy(f"{out}_key").agg(F.count(column).alias(out))
+
+    history = lines.groupBy(F.col("dim_product_key").alias("product_key")).agg(
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("sales_amount").alias("total_revenue"),
+        int_avg("price").alias("average_selling_price"),
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
+    )
+    for column, out in (("order_number", "total_orders"), ("customer_key", "total_customers")):
+        history = history.join(different(column, out), F.col("product_key").eqNullSafe(F.col(f"{out}_key"))).drop(f"{out}_key")
+    return history
+
+
 def report_products(
     sales: DataFrame, products: DataFrame, customers: DataFrame, as_of=None, buckets: int = 64
 ) -> DataFrame:
@@ -233,23 +266,17 @@ def report_products(
     number of rows of the customer table, including customers who never bought.
     """
     as_of_col = resolve_as_of(as_of)
-    keys = ["dim_product_key", *PRODUCT_REPORT_KEYS]
+    versions = products.groupBy("product_key", *PRODUCT_REPORT_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    # A repeated product row repeats the lines.
+    copies = F.coalesce("copies", F.lit(1))
     summary = (
-        with_products(sales, products, columns=PRODUCT_REPORT_KEYS)
-        .groupBy(*keys)
-        .agg(
-            F.countDistinct("order_number").alias("total_orders"),
-            F.countDistinct("customer_key").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("total_revenue"),
-            F.sum(F.col("cost") * F.col("quantity")).alias("total_cost"),
-            int_avg("price").alias("average_selling_price"),
-            F.min("order_date").alias("first_sale_date"),
-            F.max("order_date").alias("last_sale_date"),
-        )
-        .withColumnRenamed("dim_product_key", "product_key")
+        with_products(_product_histories(sales, products), versions, columns=[*PRODUCT_REPORT_KEYS, "copies"])
+        .withColumn("total_quantity", F.col("total_quantity") * copies)
+        .withColumn("total_revenue", F.col("total_revenue") * copies)
+        .withColumn("total_cost", F.col("cost") * F.col("total_quantity"))
         .withColumn("total_profit", F.col("total_revenue") - F.col("total_cost"))
         .withColumn("product_lifespan_months", month_diff("first_sale_date", "last_sale_date"))
+        .drop("dim_product_key", "copies")
     )
     reach_base = customers.agg(F.count(F.lit(1)).alias("_customer_rows"))
     revenue, orders, lifespan = F.col("total_revenue"), F.col("total_orders"), F.col("product_lifespan_months")
