purchase_sequences: move order lines once if the product list is short

Symptom: purchase_sequences shuffled 83 MB for a 0.04 GB input of 4 million order lines.
Evidence: Products were joined to category codes first. The planner multiplies the sizes of joined tables, so it took the short list for a huge one and shuffled all lines to meet it (42 MB). The purchases of each customer were then dealt out once more (14 MB).
Fix: Join lines to products first, so that the planner's own size limit decides about a broadcast, and to the codes last. Store purchases where they were grouped, in as many tasks as their size asks for.
Effect: at 1 GB of input CPU 516 -> 474 s, shuffle 0.88 -> 0.22 GB, spill 0.01 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 35 MB; at 6 GB of input CPU 2358 -> 1878 s, shuffle 5.71 -> 1.45 GB, spill 0.80 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 671 -> 35 MB; with hot keys, at 1 GB of input CPU 426 -> 373 s, shuffle 0.76 -> 0.20 GB, spill 0.02 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 35 MB.

@@ -68,9 +68,9 @@ def purchase_sequences(sales: DataFrame, products: DataFrame, within: int = WITH
     codes = F.broadcast(spark.createDataFrame(list(enumerate(names)), "code int, category string"))
     bought = sales.where("customer_key IS NOT NULL AND order_date IS NOT NULL").select("customer_key", "product_key", "order_date")
     purchase = F.unix_date("order_date").cast("long") * kinds + F.col("code")
-    history = bought.join(categories.join(codes, "category"), "product_key").groupBy("customer_key").agg(F.array_sort(F.collect_set(purchase)).alias("purchases"))
-    # Short rows take long to follow: without a number, they would be merged into a few tasks.
-    history = materialize(history.select("purchases").repartition(4 * spark.sparkContext.defaultParallelism))
+    # Codes are joined last: the planner overrates the size of tables joined before, and would move all lines even for a short list of products.
+    history = bought.join(categories, "product_key").join(codes, "category").groupBy("customer_key").agg(F.array_sort(F.collect_set(purchase)).alias("purchases"))
+    history = materialize(history.select("purchases"))
     buyers = history.count()
 
     def common(followed: DataFrame) -> dict[tuple[int, ...], int]:

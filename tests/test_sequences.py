@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from starlens import jobs
+from starlens.plans import sequences
 from starlens.plans.sequences import _followers, purchase_sequences
 from tests.compare import data_dir, duckdb_rows
 
@@ -75,3 +76,17 @@ def test_followers_are_counted_in_place(spark):
     history = spark.createDataFrame([([2 * day + day % 2 for day in range(9)],)] * 500, "purchases array<long>").coalesce(1)
     counts = history.mapInArrow(_followers({(0, 1): [0], (1,): [0, 1]}, kinds=2, within=1), "sequence array<int>, customers long").collect()
     assert {tuple(r.sequence): r.customers for r in counts} == {(0, 1, 0): 500, (1, 0): 500} and len(counts) == 2
+
+
+def test_lines_are_only_moved_to_their_customer(spark, monkeypatch):
+    """With a product list that is short enough to broadcast, one shuffle by customer is all the lines need."""
+    stored = []
+    monkeypatch.setattr(sequences, "materialize", lambda history: stored.append(history) or history)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        jobs.purchase_sequences(spark, data_dir("sf0.01"))
+        plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "RoundRobinPartitioning" not in plan
